@@ -303,3 +303,10 @@ SELECT f.feature_pos, neighbourhood, neighbourhood_group,
        len(polys) = 0 AS empty
 FROM f JOIN r USING (feature_pos)
 """
+
+# Labels of every listing position (last containing feature), in DuckDB.
+POINT_LABELS_SQL = CONTAINMENT_SQL + """,
+labels AS (
+  SELECT longitude, latitude, arg_max(coalesce(neighbourhood, ''), feature_pos) AS neighbourhood,
+         arg_max(neighbourhood_group, feature_pos) AS neighbourhood_group
+  FROM contains GROUP BY longitude, latitude)"""
