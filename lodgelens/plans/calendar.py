@@ -4,6 +4,7 @@ free stretches, and per-area and per-room-type daily views."""
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgelens.functions.dates import iso_day
 from lodgelens.functions.text import price_value
 from lodgelens.operators.current import current_listings
 from lodgelens.plans import defaults
@@ -11,15 +12,6 @@ from lodgelens.plans.neighbourhoods import POINT_LABELS_SQL, label_listings, nei
 from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, price_sql
 from lodgelens.sources.tables import read_calendar, read_listings
 
-ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
-def iso_day(col: str = "date"):
-    """The text as a date when it is a valid YYYY-MM-DD day, else null."""
-    c = F.col(col)
-    return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
-
-
 def distinct_calendar(calendar: DataFrame) -> DataFrame:
     """Exact repeats once; rows equal in (listing_id, date) are copies."""
     return calendar.dropDuplicates(["listing_id", "date"])
