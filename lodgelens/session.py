@@ -22,7 +22,7 @@ JOB_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "lodgelens") -> SparkSession:
+def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app: str = "lodgelens") -> SparkSession:
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
