@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import spatial
 from lodgelens.plans import defaults
-from lodgelens.sources.schemas import LISTING_COLUMNS
-from lodgelens.sources.sinks import write_table_tsv
 from lodgelens.sources.tables import read_listings, read_neighbourhoods
 
 
@@ -33,12 +31,14 @@ def assign_neighborhoods(spark: SparkSession, data_dir: str, output: str | None
     """Every listings row with the labels of the last area containing it.
 
     One row out per row in: the listing side is never shuffled when the index
-    is broadcast, and nothing is de-duplicated or joined back.
+    is broadcast, and nothing is de-duplicated or joined back. ``output``
+    receives the enriched table as Parquet, which keeps descriptions holding
+    tabs and newlines intact.
     """
     listings = read_listings(spark, data_dir)
     result = label_listings(listings, neighbourhood_index(spark, data_dir))
     if output is not None:
-        write_table_tsv(result, output)
+        result.write.mode("overwrite").parquet(output)
     return result
 
 
