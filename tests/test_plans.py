@@ -57,7 +57,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     plan = final_plan(alternatives.find_alternatives(spark, data_dir("sf0.01")))
     assert "EqualTo(date,2017-04-15)" in plan and "EqualTo(id,880451)" in plan
     plan = final_plan(keywords.listing_keywords(spark, data_dir("sf0.01")))
-    assert "ReadSchema: struct<id:string,description:string>" in plan
+    assert "ReadSchema: struct<description:string>" in plan
 
 
 def test_labelling_does_not_shuffle_listings(spark, data_root):
@@ -66,3 +66,11 @@ def test_labelling_does_not_shuffle_listings(spark, data_root):
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     probe_side = plan.split("BroadcastHashJoin")[1].split("BroadcastQueryStage")[0]
     assert "Exchange" not in probe_side
+
+
+def test_corpus_is_cut_to_the_selected_terms_before_shuffling(spark, data_root):
+    plan = final_plan(keywords.listing_keywords(spark, data_dir("sf0.01")))
+    semi = plan.index("LeftSemi")
+    assert "BroadcastHashJoin" in plan[semi - 60:semi]
+    between = plan[plan.rindex("Exchange hashpartitioning(term", 0, semi):semi]
+    assert "partial_count" in between
