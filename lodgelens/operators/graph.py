@@ -7,26 +7,36 @@ from pyspark.sql import functions as F
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id of the vertex's component.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours; rounds repeat until no label changes,
-    so long chains simply take more rounds. Labels are checkpointed into the
-    session's checkpoint folder every round, which cuts the lineage and lets
-    a lost executor be recovered from the last round rather than the start.
-    The per-vertex minimum is a partial aggregate, so a huge component does
-    not gather in one task.
+    Each round does two steps until no label changes:
+
+    * propagate: every vertex takes the smallest label among itself and its
+      neighbours (a partial aggregate, so a huge component never gathers in
+      one task);
+    * jump: every vertex takes the label of its label, which is always a
+      vertex of the same component. Along a chain the distance a label has
+      travelled doubles each round, so rounds grow with the logarithm of the
+      longest chain, not with its length.
+
+    Labels are checkpointed into the session's checkpoint folder every round,
+    which cuts the lineage and lets a lost executor be recovered from the last
+    round rather than the start.
     """
     labels = vertices.select("id", F.col("id").alias("component")).distinct().checkpoint()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     while True:
         offers = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        new = offers.unionByName(labels).groupBy("id").agg(F.min("component").alias("component")).checkpoint()
+        spread = offers.unionByName(labels).groupBy("id").agg(F.min("component").alias("component"))
+        hop = spread.select(F.col("id").alias("_via"), F.col("component").alias("_next"))
+        jumped = spread.join(hop, spread["component"] == hop["_via"], "left").select(
+            "id", F.least("component", F.coalesce("_next", "component")).alias("component")
+        ).checkpoint()
         changed = (
-            new.join(labels.withColumnRenamed("component", "_old"), "id")
+            jumped.join(labels.withColumnRenamed("component", "_old"), "id")
             .where(F.col("component") < F.col("_old"))
             .limit(1)
             .count()
         )
-        labels = new
+        labels = jumped
         if changed == 0:
             return labels

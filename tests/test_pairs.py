@@ -98,3 +98,19 @@ def test_similarity_threshold_edges(spark):
     df = spark.createDataFrame(rows, "id string, words array<string>")
     got = {(r.id_a, r.id_b): r.jaccard for r in similar_pairs(df, 0.8).collect()}
     assert got == {("a", "b"): 0.8, ("a", "e"): 1.0, ("b", "e"): 0.8}
+
+
+def test_components_of_a_scrambled_long_chain_and_a_star(spark):
+    import random
+
+    rng = random.Random(7)
+    ids = [f"v{i:04d}" for i in range(300)]
+    order = ids[:200]
+    rng.shuffle(order)
+    chain = [(order[i], order[i + 1]) for i in range(199)]
+    star = [("v0250", ids[i]) for i in range(200, 300) if ids[i] != "v0250"]
+    v = spark.createDataFrame([(i,) for i in ids], "id string")
+    e = spark.createDataFrame(chain + star, "src string, dst string")
+    got = {r.id: r.component for r in connected_components(v, e).collect()}
+    assert all(got[i] == "v0000" for i in ids[:200])
+    assert all(got[i] == "v0200" for i in ids[200:])
