@@ -10,3 +10,19 @@ def iso_day(col="date") -> Column:
     """The text as a date when it is a valid YYYY-MM-DD day, else null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
+
+
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / MICROS_PER_DAY).cast("int"))
+
+
+def utc_hour(ts) -> Column:
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / MICROS_PER_HOUR) * MICROS_PER_HOUR)

@@ -5,6 +5,7 @@ feed merged in."""
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodgelens.functions.dates import utc_day
 from lodgelens.functions.text import price_value
 from lodgelens.sources.tables import read_availability_events, read_calendar, read_listings
 from lodgelens.plans.sql_text import price_sql
@@ -59,7 +60,7 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival day and source: events, over an hour late, early, largest delay."""
     ev = distinct_events(read_availability_events(spark, data_dir))
     d = delay_micros()
-    return ev.groupBy(F.to_date("received_at").alias("day"), "source").agg(
+    return ev.groupBy(utc_day("received_at").alias("day"), "source").agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(d > 3_600_000_000, F.lit(1))).alias("late_events"),
         F.count(F.when(d < 0, F.lit(1))).alias("early_events"),
@@ -81,7 +82,7 @@ def approx_event_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def approx_distinct_listings_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Events and an HyperLogLog++ estimate of distinct listings per event day."""
     ev = distinct_events(read_availability_events(spark, data_dir))
-    return ev.groupBy(F.to_date("event_time").alias("day")).agg(
+    return ev.groupBy(utc_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("listing_id", rsd).alias("listings_estimate"),
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lodgelens.functions.dates import iso_day
+from lodgelens.functions.dates import iso_day, utc_hour
 from lodgelens.functions.text import price_value
 from lodgelens.session import work_dir
 from lodgelens.streaming.sources import table_stream
@@ -189,7 +189,7 @@ def events_per_hour_stream(
     root = root or work_dir(spark, "events_per_hour")
     ev = events_table_stream(spark, events_table)
     per_listing = ev.groupBy(
-        F.date_trunc("hour", "event_time").alias("hour"), "source", "listing_id"
+        utc_hour("event_time").alias("hour"), "source", "listing_id"
     ).agg(
         F.count(F.lit(1)).alias("events"),
         F.count(F.when(F.col("available_text") == "t", F.lit(1))).alias("available_events"),
