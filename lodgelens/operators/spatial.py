@@ -1,16 +1,20 @@
 """Point-in-polygon join of listing positions against neighbourhood features.
 
-Features are cut into latitude bands. For every band a feature touches, the
-index keeps only the feature's edges whose latitude span meets the band; an
-eastward ray from a point crosses only edges spanning the point's latitude,
-so those edges decide containment exactly. A point then equi-joins the one
-band row of its latitude and tests the few features listed there:
-
-* the join is an equi-join on the band, never a nested loop or cross join;
+Features are cut into cells: latitude bands split into longitude columns. An
+eastward ray from a point crosses only edges that span the point's latitude
+and reach east of it, so for every cell a feature's bounding box overlaps the
+index keeps only the feature's edges that meet the cell's band and do not lie
+wholly west of the cell. Those edges decide containment exactly. A point then
+equi-joins the one cell row of its position and tests the few features and
+edges listed there:
+
+* the join is an equi-join on the cell, never a nested loop or cross join;
+* a point meets only features whose bounding box covers its cell, so a large
+  area file (many features along one latitude) does not slow every point;
 * with a small area file (the usual case: city neighbourhoods) the index is
   broadcast after a size check and labelling needs no shuffle at all;
-* beyond the bound it is a shuffle join on the band, and adaptive execution
-  splits a band that holds a large share of the points.
+* beyond the bound it is a shuffle join on the cell, and adaptive execution
+  splits a cell that holds a large share of the points.
 
 Containing features come back as an array sorted by ``feature_pos``, so "last
 feature in file order wins" is the array's last element and one output row
@@ -26,6 +30,8 @@ from lodgelens.operators.joins import rows_at_most
 
 # Height of one latitude band in degrees (about 1.1 km).
 BAND_DEGREES = 0.01
+# Width of one longitude column in degrees.
+COLUMN_DEGREES = 0.05
 
 # Largest index, counted in (band, edge) rows, that is broadcast.
 MAX_BROADCAST_EDGE_ROWS = 2_000_000
@@ -72,7 +78,7 @@ def matching_areas(edges: DataFrame, area: str) -> DataFrame:
     )
 
 
-def _edge_bands(edges: DataFrame, band: float) -> DataFrame:
+def _edge_cells(edges: DataFrame, band: float, column: float) -> DataFrame:
     e = edges.select(
         "feature_pos",
         "neighbourhood",
@@ -88,25 +94,36 @@ def _edge_bands(edges: DataFrame, band: float) -> DataFrame:
     e = e.where(F.col("edge.y1") < F.col("edge.y2"))
     lo = F.floor(F.col("edge.y1") / band)
     hi = F.floor(F.col("edge.y2") / band)
-    return e.withColumn("band", F.explode(F.sequence(lo, hi)))
+    e = e.withColumn("band", F.explode(F.sequence(lo, hi)))
+    # Columns of the feature's extent that the edge reaches: those whose west
+    # boundary lies at or west of the edge's eastern end (with a small margin,
+    # so rounding can only keep an edge, never drop one).
+    first = F.floor(F.col("min_lon") / column)
+    east = F.greatest(F.col("edge.x1"), F.col("edge.x2"))
+    last = F.least(F.floor(F.col("max_lon") / column), F.floor(east / column + 1e-9) + 1)
+    return e.withColumn("col", F.explode(F.sequence(first, F.greatest(first, last)))).where(
+        F.col("col") <= F.floor(F.col("max_lon") / column)
+    )
 
 
-def area_index(edges: DataFrame, band: float = BAND_DEGREES) -> tuple[DataFrame, bool]:
-    """(index, small): one row per band with its features, and whether the
+def area_index(
+    edges: DataFrame, band: float = BAND_DEGREES, column: float = COLUMN_DEGREES
+) -> tuple[DataFrame, bool]:
+    """(index, small): one row per cell with its features, and whether the
     index passed the broadcast size check."""
-    eb = _edge_bands(edges, band)
-    small = rows_at_most(eb, MAX_BROADCAST_EDGE_ROWS)
-    per_feature = eb.groupBy(
-        "band", "feature_pos", "neighbourhood", "neighbourhood_group", "min_lon", "max_lon"
+    ec = _edge_cells(edges, band, column)
+    small = rows_at_most(ec, MAX_BROADCAST_EDGE_ROWS)
+    per_feature = ec.groupBy(
+        "band", "col", "feature_pos", "neighbourhood", "neighbourhood_group", "min_lon", "max_lon"
     ).agg(F.collect_list("edge").alias("edges"))
-    index = per_feature.groupBy("band").agg(
+    index = per_feature.groupBy("band", "col").agg(
         F.array_sort(
             F.collect_list(
                 F.struct("feature_pos", "neighbourhood", "neighbourhood_group", "min_lon", "max_lon", "edges")
             )
         ).alias("features")
     )
-    return index.withColumnRenamed("band", "_area_band"), small
+    return index.withColumnRenamed("band", "_area_band").withColumnRenamed("col", "_area_col"), small
 
 
 def _inside(f: Column, lon: Column, lat: Column) -> Column:
@@ -121,6 +138,7 @@ def with_containing(
     lat: str = "latitude",
     out: str = "containing",
     band: float = BAND_DEGREES,
+    column: float = COLUMN_DEGREES,
 ) -> DataFrame:
     """Adds ``out``: the features containing (lon, lat), by ``feature_pos``.
 
@@ -130,8 +148,9 @@ def with_containing(
     if small:
         idx = F.broadcast(idx)
     lon_c, lat_c = F.col(lon), F.col(lat)
-    p = points.withColumn("_point_band", F.floor(lat_c / band))
-    joined = p.join(idx, F.col("_point_band") == F.col("_area_band"), "left")
+    p = points.withColumn("_point_band", F.floor(lat_c / band)).withColumn("_point_col", F.floor(lon_c / column))
+    on = (F.col("_point_band") == F.col("_area_band")) & (F.col("_point_col") == F.col("_area_col"))
+    joined = p.join(idx, on, "left")
     inside = F.filter(F.col("features"), lambda f: _inside(f, lon_c, lat_c))
     labels = F.transform(
         inside,
@@ -142,7 +161,7 @@ def with_containing(
         ),
     )
     labels = F.coalesce(labels, F.array().cast(T.ArrayType(LABEL)))
-    return joined.withColumn(out, labels).drop("_point_band", "_area_band", "features")
+    return joined.withColumn(out, labels).drop("_point_band", "_point_col", "_area_band", "_area_col", "features")
 
 
 def with_labels(

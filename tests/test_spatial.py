@@ -55,13 +55,25 @@ def test_containment_and_last_feature_wins(spark, ring_kw):
     assert labels == {p[0]: p[4] for p in POINTS}
 
 
-def test_band_height_does_not_change_result(spark):
+@pytest.mark.parametrize("band,column", [(0.3, 0.3), (1.0, 0.25), (7.0, 7.0), (0.5, 20.0)])
+def test_cell_size_does_not_change_result(spark, band, column):
     edges = spatial.area_edges(_areas(spark))
     want = {r.id: [c.feature_pos for c in r.containing]
             for r in spatial.with_containing(_points(spark), spatial.area_index(edges)).collect()}
-    for band in (0.3, 1.0, 7.0):
-        got = spatial.with_containing(_points(spark), spatial.area_index(edges, band), band=band).collect()
-        assert {r.id: [c.feature_pos for c in r.containing] for r in got} == want
+    index = spatial.area_index(edges, band, column)
+    got = spatial.with_containing(_points(spark), index, band=band, column=column).collect()
+    assert {r.id: [c.feature_pos for c in r.containing] for r in got} == want
+
+
+def test_cell_size_does_not_change_labels_of_real_areas(spark, data_root):
+    folder = data_dir("sf0.01")
+    edges = spatial.area_edges(spark.read.parquet(f"{folder}/neighbourhoods.parquet"))
+    points = spatial.distinct_points(spark.read.parquet(f"{folder}/listings.parquet"))
+    base = spatial.with_containing(points, spatial.area_index(edges))
+    other = spatial.with_containing(points, spatial.area_index(edges, 0.003, 0.007), band=0.003, column=0.007)
+    a = base.select("longitude", "latitude", "containing.feature_pos")
+    b = other.select("longitude", "latitude", "containing.feature_pos")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
 def test_area_selection_uses_matching_features_only(spark):
