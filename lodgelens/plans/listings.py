@@ -225,14 +225,15 @@ def listing_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current listings with neighbourhood labels from the spatial join."""
     cur = latest_rows(read_listings(spark, data_dir))
     return label_listings(cur, neighbourhood_index(spark, data_dir))
 
 
 def area_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, min, max and mean price of priced current listings per label and room type."""
-    priced = _labelled_current(spark, data_dir).withColumn("p", price_value("price")).where(F.col("p").isNotNull())
+    priced = labelled_current_listings(spark, data_dir).withColumn("p", price_value("price")).where(F.col("p").isNotNull())
     return priced.groupBy("neighbourhood", "neighbourhood_group", "room_type").agg(
         F.count(F.lit(1)).alias("listings"),
         F.min("p").alias("min_price"),
@@ -243,7 +244,7 @@ def area_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles_by_area(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Quartiles of current prices per label, rank error at most 1/accuracy."""
-    priced = _labelled_current(spark, data_dir).withColumn("p", price_value("price")).where(F.col("p").isNotNull())
+    priced = labelled_current_listings(spark, data_dir).withColumn("p", price_value("price")).where(F.col("p").isNotNull())
     q = F.percentile_approx("p", [0.25, 0.5, 0.75], accuracy)
     return priced.groupBy("neighbourhood", "neighbourhood_group").agg(
         F.count(F.lit(1)).alias("listings"), q.alias("q")
