@@ -48,10 +48,13 @@ def building_clusters(spark: SparkSession, data_dir: str, radius_km: float = 0.0
     """Clusters of current listings chained within 50 metres (by default).
 
     cluster_id is the smallest id of the component; singletons form their own.
+    The component graph is built from linear-size links (a star per clique
+    cell plus one link per reached neighbouring cell), never from all close
+    pairs, so a building holding a large share of the listings stays cheap.
     """
     checkpoint_root(spark)
     points = _positioned_current(spark, data_dir)
-    links = pairs_within(points, radius_km).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+    links = proximity.connectivity_links(points, radius_km)
     comps = connected_components(points.select("id"), links)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select("id", F.col("component").alias("cluster_id"), "cluster_size")

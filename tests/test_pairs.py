@@ -114,3 +114,68 @@ def test_components_of_a_scrambled_long_chain_and_a_star(spark):
     got = {r.id: r.component for r in connected_components(v, e).collect()}
     assert all(got[i] == "v0000" for i in ids[:200])
     assert all(got[i] == "v0200" for i in ids[200:])
+
+
+def _union_find_components(pts, radius):
+    parent = {p[0]: p[0] for p in pts}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, a in enumerate(pts):
+        for b in pts[i + 1:]:
+            if _hav(a[1], a[2], b[1], b[2]) <= radius:
+                ra, rb = find(a[0]), find(b[0])
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for p in parent:
+        members.setdefault(find(p), []).append(p)
+    return {i: min(ids) for ids in members.values() for i in ids}
+
+
+def test_connectivity_links_give_the_components_of_all_close_pairs(spark):
+    import random
+
+    rnd = random.Random(3)
+    # Invented positions: one position shared by many listings, a dense block,
+    # points around a pole and across the antimeridian, a chain spaced just
+    # under 50 m, scattered points and a second dense block in the south.
+    pts = [(f"h{i:03d}", 40.0, -74.0) for i in range(60)]
+    pts += [(f"d{i:03d}", 40.0 + rnd.uniform(-0.001, 0.001), -74.0 + rnd.uniform(-0.0015, 0.0015)) for i in range(80)]
+    pts += [(f"p{i:03d}", 89.9996 + rnd.uniform(-0.0004, 0.0004), rnd.uniform(-180, 180)) for i in range(40)]
+    pts += [(f"a{i:03d}", rnd.uniform(-0.003, 0.003), rnd.choice([1, -1]) * (180 - rnd.uniform(0, 0.0008)))
+            for i in range(40)]
+    pts += [(f"c{i:03d}", 10.0, 20.0 + i * 0.04499 / 111.19492664455873) for i in range(30)]
+    pts += [(f"r{i:03d}", rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(40)]
+    pts += [(f"s{i:03d}", -60 + rnd.uniform(-0.0008, 0.0008), 5 + rnd.uniform(-0.0015, 0.0015)) for i in range(60)]
+    df = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    for radius in (0.05, 0.1):
+        links = proximity.connectivity_links(df, radius)
+        close_pairs = sum(
+            1 for i, a in enumerate(pts) for b in pts[i + 1:] if _hav(a[1], a[2], b[1], b[2]) <= radius
+        )
+        assert links.count() < close_pairs / 2
+        got = {r.id: r.component for r in connected_components(df.select("id"), links).collect()}
+        assert got == _union_find_components(pts, radius)
+
+
+def test_clique_cells_hold_only_close_points(spark):
+    import random
+
+    rnd = random.Random(11)
+    pts = [(str(i), rnd.uniform(-89.99, 89.99), rnd.uniform(-180, 180)) for i in range(3000)]
+    pts += [(f"n{i}", 89.9999 + rnd.uniform(0, 0.0001), rnd.uniform(-180, 180)) for i in range(200)]
+    df = spark.createDataFrame(pts, "id string, latitude double, longitude double")
+    cy, cx = proximity.clique_cell(F.col("latitude"), F.col("longitude"), 0.05)
+    placed = df.select("id", "latitude", "longitude", cy.alias("cy"), cx.alias("cx"))
+    cells = {}
+    for r in placed.collect():
+        cells.setdefault((r.cy, r.cx), []).append((r.latitude, r.longitude))
+    for members in cells.values():
+        for a in members:
+            for b in members:
+                assert _hav(a[0], a[1], b[0], b[1]) <= 0.05
