@@ -70,22 +70,24 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_rows(rows)
 
 
-def current_listings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Builds the current-listings table scrape by scrape, as new scrapes arrive.
-
-    Each merge writes a new version of the table; the previous version is
-    read, never overwritten while it is being read.
+def current_listings(
+    spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Merges the scrape rows in ``data_dir`` into the current-listings table.
+
+    ``previous`` is the folder of the table's last version (none for a new
+    table). The merged table is written as a new version to ``output`` (a
+    fresh folder under the checkpoint root by default) and read back, so
+    the previous version is never overwritten while it is read and the
+    returned table has no lineage back to the scrape rows. However many
+    scrapes the batch holds, this is one aggregation: the newest row per id
+    wins, so one merge equals merging scrape by scrape.
     """
-    listings = read_listings(spark, data_dir)
-    root = table_dir or work_dir(spark, "current_listings")
-    scrapes = sorted(r.scrape_id for r in listings.select("scrape_id").distinct().collect())
-    current = None
-    for version, scrape in enumerate(scrapes):
-        merged = merge_current(current, listings.where(F.col("scrape_id") == scrape))
-        path = f"{root}/v{version:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.schema(LISTINGS).parquet(path)
-    return current if current is not None else listings.limit(0)
+    batch = read_listings(spark, data_dir)
+    current = spark.read.schema(LISTINGS).parquet(previous) if previous else None
+    path = output or work_dir(spark, "current_listings")
+    merge_current(current, batch).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(LISTINGS).parquet(path)
 
 
 def incremental_merge_labels(current: DataFrame | None, batch: DataFrame, index) -> DataFrame:
@@ -122,21 +124,23 @@ def incremental_merge_labels(current: DataFrame | None, batch: DataFrame, index)
     return keep.unionByName(relabel)
 
 
-def incremental_neighborhood_labels(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Keeps the labelled current-listings table up to date scrape by scrape."""
+def incremental_neighborhood_labels(
+    spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Merges the scrape rows in ``data_dir`` into the labelled current-listings table.
+
+    ``previous`` is the folder of the table's last version (none for a new
+    table); only ids that are new or whose position moved go through the
+    spatial join. The result is written as a new version to ``output`` (a
+    fresh folder under the checkpoint root by default) and read back.
+    """
     from lodgelens.plans.keywords import ENRICHED
 
-    listings = read_listings(spark, data_dir)
-    index = neighbourhood_index(spark, data_dir)
-    root = table_dir or work_dir(spark, "labelled_current")
-    scrapes = sorted(r.scrape_id for r in listings.select("scrape_id").distinct().collect())
-    current = None
-    for version, scrape in enumerate(scrapes):
-        merged = incremental_merge_labels(current, listings.where(F.col("scrape_id") == scrape), index)
-        path = f"{root}/v{version:05d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.schema(ENRICHED).parquet(path)
-    return current
+    batch = read_listings(spark, data_dir)
+    current = spark.read.schema(ENRICHED).parquet(previous) if previous else None
+    path = output or work_dir(spark, "labelled_current")
+    incremental_merge_labels(current, batch, neighbourhood_index(spark, data_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(ENRICHED).parquet(path)
 
 
 def duplicate_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,15 +52,35 @@ def test_incremental_labels_equal_labelling_from_scratch(spark, data_root, scrat
     from lodgelens.plans.neighbourhoods import label_listings, neighbourhood_index
 
     folder = data_dir("odd")
-    got = listings.incremental_neighborhood_labels(spark, folder, f"{scratch}/labelled")
     rows = spark.read.parquet(f"{folder}/listings.parquet")
+    first = sorted(r.scrape_id for r in rows.select("scrape_id").distinct().collect())[:2]
+    early = f"{scratch}/early"
+    rows.where(F.col("scrape_id").isin(first)).write.parquet(f"{early}/listings.parquet")
+    spark.read.parquet(f"{folder}/neighbourhoods.parquet").write.parquet(f"{early}/neighbourhoods.parquet")
+    listings.incremental_neighborhood_labels(spark, early, f"{scratch}/v1")
+    got = listings.incremental_neighborhood_labels(spark, folder, f"{scratch}/v2", previous=f"{scratch}/v1")
     want = label_listings(listings.merge_current(None, rows), neighbourhood_index(spark, folder))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    whole = listings.incremental_neighborhood_labels(spark, folder, f"{scratch}/whole")
+    assert whole.exceptAll(want).count() == 0 and want.exceptAll(whole).count() == 0
     index = neighbourhood_index(spark, folder)
     again = listings.incremental_merge_labels(got, rows.where(F.col("scrape_id") == 20170502051502), index)
     assert again.exceptAll(got).count() == 0
 
 
+def test_current_table_merges_into_its_previous_version(spark, data_root, scratch):
+    folder = data_dir("odd")
+    rows = spark.read.parquet(f"{folder}/listings.parquet")
+    last = max(r.scrape_id for r in rows.select("scrape_id").distinct().collect())
+    early = f"{scratch}/early"
+    rows.where(F.col("scrape_id") < last).write.parquet(f"{early}/listings.parquet")
+    listings.current_listings(spark, early, f"{scratch}/v1")
+    got = listings.current_listings(spark, folder, f"{scratch}/v2", previous=f"{scratch}/v1")
+    want = listings.merge_current(None, rows)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert got.count() == rows.select("id").distinct().count()
+
+
 def test_ingest_listings_splits_good_and_bad(spark, data_root, scratch):
     folder = data_dir("odd")
     good = listings.ingest_listings(spark, folder, f"{scratch}/good", f"{scratch}/bad")
