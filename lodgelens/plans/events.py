@@ -2,11 +2,12 @@
 activity, flips, lateness and delay percentiles, and the calendar with the
 feed merged in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.dates import utc_day
 from lodgelens.functions.text import price_value
+from lodgelens.operators.sequences import successive_changes
 from lodgelens.sources.tables import read_availability_events, read_calendar, read_listings
 from lodgelens.plans.sql_text import price_sql
 
@@ -43,16 +44,19 @@ def listing_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def availability_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing and day: events, flips between free and taken, final state."""
-    ev = distinct_events(read_availability_events(spark, data_dir)).select(
-        "listing_id", "date", "event_id", "event_time", "available"
-    )
-    w = Window.partitionBy("listing_id", "date").orderBy("event_time", "event_id")
-    marked = ev.withColumn("_prev", F.lag("available").over(w))
-    return marked.groupBy("listing_id", "date").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("available")), F.lit(1))).alias("flips"),
-        (F.max_by("available", F.struct("event_time", "event_id")) == "t").alias("final_available"),
+    """Per listing and day: events, flips between free and taken, final state.
+
+    Events are taken in (event_time, event_id) order. A listing-day that
+    changes all the time is split across tasks rather than sorted in one.
+    """
+    ev = distinct_events(read_availability_events(spark, data_dir))
+    runs = successive_changes(ev, ["listing_id", "date"], ["event_time", "event_id"], "available")
+    return runs.select(
+        "listing_id",
+        "date",
+        F.col("rows").alias("events"),
+        F.col("changes").alias("flips"),
+        (F.col("last_value") == "t").alias("final_available"),
     )
 
 
