@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.text import amenity_list, price_value, tokens
 from lodgelens.plans.listings import labelled_current_listings
+from lodgelens.session import checkpoint_root
 
 HELD_OUT = 0.2
 SEED = 2017
@@ -55,9 +56,12 @@ def group_accuracy(labelled: DataFrame, held_out: float = HELD_OUT, seed: int =
     training, the held-out accuracy and that of always answering the most
     common training group.
     """
+    checkpoint_root(labelled.sparkSession)
+    # Every fitted stage and the evaluation read the rows again; a checkpoint
+    # in the shared folder computes the labelling join once and cuts lineage.
     data = labelled.select(
         "id", _category(F.col("neighbourhood_group")).alias("group"), tokens("description").alias("tokens")
-    ).where(F.col("group") != "(none)")
+    ).where(F.col("group") != "(none)").checkpoint()
     split = held_out_rows(held_out, seed)
     train, test = data.where(~split), data.where(split)
     pipeline = Pipeline(
@@ -139,7 +143,10 @@ def suggest_prices(labelled: DataFrame, held_out: float = HELD_OUT, seed: int =
     unreadable), suggested_price and held_out (whether the listing was kept
     out of training, so its suggestion is an honest out-of-sample estimate).
     """
-    features = price_features(labelled).withColumn("held_out", held_out_rows(held_out, seed))
+    checkpoint_root(labelled.sparkSession)
+    # Five stages are fitted over the same rows; the checkpoint computes the
+    # labelling join once and cuts lineage before training.
+    features = price_features(labelled).withColumn("held_out", held_out_rows(held_out, seed)).checkpoint()
     model = price_pipeline().fit(features.where((F.col("price_value") > 0) & ~F.col("held_out")))
     return model.transform(features).select(
         "id", "room_type", "price_value", F.expm1("prediction").alias("suggested_price"), "held_out"
