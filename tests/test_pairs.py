@@ -179,3 +179,31 @@ def test_clique_cells_hold_only_close_points(spark):
         for a in members:
             for b in members:
                 assert _hav(a[0], a[1], b[0], b[1]) <= 0.05
+
+
+def test_components_of_random_graphs_match_union_find(spark):
+    import random
+
+    rnd = random.Random(17)
+    ids = [f"v{i:04d}" for i in range(600)]
+    edges = [(rnd.choice(ids), rnd.choice(ids)) for _ in range(450)]
+    edges += [(ids[i], ids[i + 1]) for i in range(100, 300)]          # a long chain
+    edges += [("v0599", ids[i]) for i in range(400, 500)]             # a hub of high degree
+    edges += [("v0050", "v0050")]                                    # a self loop
+    parent = {v: v for v in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {v: find(v) for v in ids}
+    v = spark.createDataFrame([(i,) for i in ids], "id string")
+    e = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.id: r.component for r in connected_components(v, e).collect()}
+    assert got == want
