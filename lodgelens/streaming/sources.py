@@ -7,10 +7,10 @@ from lodgelens.sources.tables import table_path
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+    """True when ``path`` is a folder: the files Spark lists under it are not the path itself."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    first = spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+    return not first or not first[0].path.rstrip("/").endswith("/" + name)
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

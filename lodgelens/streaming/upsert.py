@@ -6,6 +6,7 @@ a replay writes nothing twice. Readers keep, per key, the row of the newest
 batch. The streaming state itself lives in the query's checkpoint.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +20,15 @@ def batch_writer(table: str):
     return write
 
 
-def has_updates(spark: SparkSession, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{table}/updates")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def read_upserted(spark: SparkSession, table: str, keys: list[str], empty: DataFrame) -> DataFrame:
     """The table as of the newest batch: one row per key.
 
     ``empty`` gives the schema when no batch has been written yet.
     """
-    if not has_updates(spark, table):
+    try:
+        rows = spark.read.parquet(f"{table}/updates")
+    except AnalysisException:
         return empty.limit(0)
-    rows = spark.read.parquet(f"{table}/updates")
     cols = [c for c in rows.columns if c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
     return latest.select("_r.*").select(*empty.columns)

@@ -1,6 +1,9 @@
 """Physical-plan checks: no Python in the hot path, no nested-loop or
 cartesian joins, top-k without a full sort, filters pushed to the scans."""
 
+import contextlib
+import io
+
 import pytest
 
 from lodgelens.plans import alternatives, calendar, events, keywords, listings, neighbourhoods, pairs
@@ -30,8 +33,12 @@ JOBS = [
 
 
 def final_plan(df) -> str:
+    """The physical plan after the query ran, so adaptive re-planning is final."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue().split("== Physical Plan ==", 1)[-1]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
