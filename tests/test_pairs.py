@@ -153,8 +153,10 @@ def test_connectivity_links_give_the_components_of_all_close_pairs(spark):
     pts += [(f"r{i:03d}", rnd.uniform(-70, 70), rnd.uniform(-180, 180)) for i in range(40)]
     pts += [(f"s{i:03d}", -60 + rnd.uniform(-0.0008, 0.0008), 5 + rnd.uniform(-0.0015, 0.0015)) for i in range(60)]
     df = spark.createDataFrame(pts, "id string, latitude double, longitude double")
-    for radius in (0.05, 0.1):
-        links = proximity.connectivity_links(df, radius)
+    # A slice size of 3 splits every dense cell into many slices.
+    for radius, slice_positions in ((0.05, proximity.CELL_SLICE_POSITIONS), (0.1, proximity.CELL_SLICE_POSITIONS),
+                                    (0.05, 3)):
+        links = proximity.connectivity_links(df, radius, slice_positions)
         close_pairs = sum(
             1 for i, a in enumerate(pts) for b in pts[i + 1:] if _hav(a[1], a[2], b[1], b[2]) <= radius
         )
