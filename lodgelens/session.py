@@ -5,7 +5,7 @@ executor can reach; jobs keep their intermediate tables and stream checkpoints
 there. ``local_session`` is for running the jobs on one machine.
 """
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -39,14 +39,18 @@ def local_session(cores: int | str = 8, shuffle_partitions: int = 8, app: str =
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; one is made only when none is set."""
+    """The shared folder for intermediate tables, from the session's settings.
+
+    Only a session whose executors are threads of this process may do without:
+    it gets a fresh temporary folder. On a cluster the folder must be set.
+    """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="lodgelens-checkpoints-")
-        sc.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    elif sc.getCheckpointDir() is None:
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -54,8 +58,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/lodgelens/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_parent(path: str) -> None:
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(os.path.dirname(path.replace("file:", "")), exist_ok=True)
