@@ -81,7 +81,7 @@ class SpanHashes:
     """64-bit polynomial hashes of any spans of the bytes."""
 
     def __init__(self, data: np.ndarray) -> None:
-        size = 1 << max(len(data), PIECE_BYTES).bit_length()
+        size = PIECE_BYTES if len(data) <= PIECE_BYTES else 1 << len(data).bit_length()
         self._up, self._down = _powers(size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * self._up[: len(data)], out=self._sums[1:])
