@@ -1,9 +1,9 @@
 """Token ids of a text collection in binary files with keyed access.
 
 The documents are encoded and written in order of their keys. A shard is two
-files: NAME.ids holds the raw ids of its documents, little-endian unsigned 32-bit
-integers one after another, and NAME.index says where each document begins. The
-index is a minimal perfect hash of the keys: every key has a slot of its own,
+files: NAME.ids holds the raw ids of its documents one after another, as
+little-endian unsigned integers of 16 bits where the vocabulary allows it and
+else of 32, and NAME.index says where each document begins. The index is a minimal perfect hash of the keys: every key has a slot of its own,
 found in constant time, with a fingerprint that tells apart keys that the shard
 doesn't hold.
 
@@ -50,8 +50,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self._special = [x.content.encode() for x in self.tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[int, np.ndarray] = {}
+        self._model = self.tokenizer.model
 
     def _words(self, words: list[str]) -> list[np.ndarray]:
+        plain = [x.isascii() and x.isalpha() for x in words]  # needs no normalising or splitting
+        others = iter(self._others([x for x, ready in zip(words, plain, strict=True) if not ready]))
+        return [np.array([x.id for x in self._model.tokenize(word)], np.uint32) if ready else next(others) for word, ready in zip(words, plain, strict=True)]
+
+    def _others(self, words: list[str]) -> list[np.ndarray]:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
         counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)) if len(ids) else np.zeros(len(words), np.int64)
@@ -139,13 +145,13 @@ class ShardIndex:
         with np.load(io.BytesIO(content)) as parts:
             self.keys, self.keyed, self.bounds = parts["keys"], parts["keyed"], parts["bounds"]
             self._prints, self._rows, self._copies = parts["prints"], parts["rows"], parts["copies"]
-            sizes = parts["sizes"]
+            self.width, sizes = int(parts["width"]), parts["sizes"]
             bits = np.unpackbits(parts["bits"], count=int(sizes.sum())).astype(bool)
         self._hash = PerfectHash(np.split(bits, np.cumsum(sizes)[:-1]) if len(sizes) else [])
 
     @staticmethod
-    def pack(keys: np.ndarray, keyed: np.ndarray, counts: np.ndarray) -> bytes:
-        """`keyed` is false for rows without a key; `counts` has the number of ids of each row."""
+    def pack(keys: np.ndarray, keyed: np.ndarray, counts: np.ndarray, width: int) -> bytes:
+        """`keyed` is false for rows without a key; `counts` has the number of ids of each row, `width` the bytes of an id."""
         at = np.flatnonzero(keyed)
         distinct, rows, copies = np.unique(keys[at], return_index=True, return_counts=True)
         distinct = distinct.astype(np.uint64)
@@ -153,7 +159,7 @@ class ShardIndex:
         order = np.argsort(hashed.slots(distinct))
         out = io.BytesIO()
         np.savez(
-            out, keys=keys, keyed=keyed, bounds=np.concatenate([[0], np.cumsum(counts)]).astype(np.int64),
+            out, width=width, keys=keys, keyed=keyed, bounds=np.concatenate([[0], np.cumsum(counts)]).astype(np.int64),
             prints=_fingerprints(distinct)[order], rows=at[rows][order], copies=copies[order],
             bits=np.packbits(np.concatenate([*hashed.tables, np.zeros(0, bool)])), sizes=np.array([len(x) for x in hashed.tables], np.int64))
         return out.getvalue()
@@ -192,6 +198,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end: int, ke
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
+        kind = np.dtype("<u2" if max(end, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16 else "<u4")
         ids: list[np.ndarray] = []
         keys: list[int | None] = []
         size = number = 0
@@ -200,7 +207,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end: int, ke
             name = f"part-{part:06d}-{number:04d}"
             keyed = np.array([x is not None for x in keys])
             _write(store, f"{root}/{name}.ids", ids)
-            _write(store, f"{root}/{name}.index", ShardIndex.pack(np.array([x or 0 for x in keys], np.int64), keyed, np.array([len(x) for x in ids])))
+            _write(store, f"{root}/{name}.index", ShardIndex.pack(np.array([x or 0 for x in keys], np.int64), keyed, np.array([len(x) for x in ids]), kind.itemsize))
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "name": name, "first": keys[0], "last": keys[-1], "n_documents": len(keys), "n_ids": size}], schema)
 
         for batch in batches:
@@ -210,7 +217,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end: int, ke
                     if size >= SHARD_IDS and own != keys[-1]:
                         yield shard()
                         ids, keys, size, number = [], [], 0, number + 1
-                    ids.append(np.append(found, np.uint32(end)).astype("<u4"))
+                    ids.append(np.append(found, np.uint32(end)).astype(kind))
                     keys.append(own)
                     size += len(ids[-1])
         if keys:
@@ -243,7 +250,8 @@ def read_tokens(shards: DataFrame, folder: str, keys: list[int] | None = None) -
             with store.open_input_file(f"{root}/{shard['name']}.ids") as file:
                 for key, row in [*((None, x) for x in without.tolist()), *zip(named.tolist(), rows.tolist(), strict=True)]:
                     a, b = index.bounds[row : row + 2].tolist()
-                    yield key, shard["start"] + a, file.read_at(4 * (b - a), 4 * a)
+                    ids = np.frombuffer(file.read_at(index.width * (b - a), index.width * a), f"<u{index.width}")
+                    yield key, shard["start"] + a, ids.astype("<u4").tobytes()
 
     def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, size = [], 0
