@@ -8,8 +8,8 @@ for each shingle there, the sets that have it and at which position.
 Relations between sets save most comparisons. Each list first compares its sets
 with one of them, its leader. A set that proves similar to the leader inherits
 the leader's links, so that a group of n near copies costs n comparisons. Only
-sets of different classes are then compared with each other, skipping those
-whose sizes or positions in the list rule out a link.
+sets of different classes are then compared with each other: each class is a
+block of the list, skipped where its sizes and positions rule out a link.
 """
 
 from __future__ import annotations
@@ -161,12 +161,23 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     lists = lists.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("class", F.coalesce("component", "key")).drop("component", "leader")
     mixed = lists.groupBy("shingle").agg(F.min("class").alias("main"), F.max("class").alias("last")).where("main <> last").drop("last")
     lists = keep(lists.join(mixed, "shingle"))
-    a, b = lists.where("class <> main").alias("a"), lists.alias("b")
-    n, m, i, j = F.col("a.n"), F.col("b.n"), F.col("a.position"), F.col("b.position")
-    reach = F.least(i, j) + 1 + F.least(n - i, m - j) - 1  # shingles that both can share, given this one
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") != F.col("b.class")) & ((F.col("b.class") == F.col("b.main")) | (F.col("a.key") < F.col("b.key"))) & (reach >= _shared(n, m)))
-    pairs = pairs.groupBy(F.greatest("a.key", "b.key").alias("src"), F.least("a.key", "b.key").alias("dst")).agg(F.count("*").alias("common"), F.max(F.greatest(n, m)).alias("n"), F.max(F.least(n, m)).alias("m"))
-    rest = keep(pairs.where(_enough(F.col("common"), F.col("n"), F.col("m"))).select("src", "dst").join(tried, ["src", "dst"], "left_anti"))
+
+    # A class's sets in a list are a block, skipped as a whole where no size and position in it allows a link.
+    blocks = lists.groupBy("shingle", "class").agg(
+        F.first("main").alias("main"), F.min("n").alias("fewest"), F.max("n").alias("most"), F.min("position").alias("from"), F.max("position").alias("to"))
+    a, b = lists.where("class <> main").alias("a"), blocks.alias("b")
+    n, i = F.col("a.n"), F.col("a.position")
+    reach = F.least(i, F.col("b.to")) + F.least(n - i, F.col("b.most") - F.col("b.from"))  # shingles that both can share, given this one
+    fits = (F.col("b.most") >= _least(n)) & (n >= _least(F.col("b.fewest"))) & (reach >= _shared(n, F.greatest(F.col("b.fewest"), _least(n))))
+    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ((F.col("a.class") < F.col("b.class")) | (F.col("b.class") == F.col("b.main"))) & (F.col("a.class") != F.col("b.class")) & fits)
+    near = near.groupBy(F.col("a.key").alias("one"), F.col("a.n").alias("n"), F.col("b.class").alias("class")).agg(F.count("*").alias("common"), F.min("b.fewest").alias("fewest"), F.max("b.most").alias("most"))
+    ends = [F.greatest("fewest", _least(F.col("n"))), F.least(F.col("most"), F.floor(5 * F.col("n") / 4))]
+    near = near.where(_enough(F.col("common"), F.col("n"), ends[0]) | _enough(F.col("common"), F.col("n"), ends[1]))
+
+    members = lists.select("class", F.col("key").alias("other"), F.col("n").alias("m")).distinct()
+    pairs = near.join(members, "class").where(_enough(F.col("common"), F.col("n"), F.col("m")))
+    pairs = pairs.select(F.greatest("one", "other").alias("src"), F.least("one", "other").alias("dst")).distinct()
+    rest = keep(pairs.join(tried, ["src", "dst"], "left_anti"))
     links = links.union(_overlapping(rest, documents)).union(equal)
 
     components = connected_components(sets.select(F.col("key").alias("id")), links)
