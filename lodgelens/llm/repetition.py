@@ -14,23 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm.common import read
-from lodgelens.llm.words import BLANK_SEPARATED, SpanHashes, Texts, find_words, map_texts, ngrams, repeats, running
+from lodgelens.llm.words import BLANK_SEPARATED, SpanHashes, Texts, find_words, line_spans, map_texts, ngrams, repeats, running
 
 #: Largest share of a text's characters inside repeated runs of so many words.
 RUN_LIMITS = {5: 0.25, 6: 0.24, 7: 0.23, 8: 0.22, 9: 0.21, 10: 0.20}
 #: Largest share of a text's characters inside repeated lines.
 LINE_LIMIT = 0.25
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-_NEW_LINE = 10
-
-
-def _lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Byte spans of all lines, without their line breaks; those of length 0 at a text's end are left out."""
-    heads = texts.bounds[:-1][texts.bounds[:-1] < texts.bounds[1:]]
-    starts = np.union1d(heads, np.flatnonzero(texts.data == _NEW_LINE) + 1)
-    starts = starts[starts < len(texts.data)]
-    ends = np.append(starts[1:], len(texts.data))[: len(starts)]
-    return starts, ends - (texts.data[ends - 1] == _NEW_LINE)
 
 
 def measure(texts: Texts) -> list[np.ndarray]:
@@ -41,7 +31,7 @@ def measure(texts: Texts) -> list[np.ndarray]:
     characters = running((texts.data & 0xC0) != 0x80)
     in_word = BLANK_SEPARATED[texts.data]
 
-    starts, ends = _lines(texts)
+    starts, ends = line_spans(texts)
     filled = np.diff(running(in_word)[np.stack([starts, ends])], axis=0)[0] > 0
     starts, ends = starts[filled], ends[filled]
     line_text = np.searchsorted(texts.bounds, starts, "right") - 1

@@ -268,9 +268,13 @@ def read_tokens(shards: DataFrame, folder: str, keys: list[int] | None = None) -
     return shards.select("name", "start").repartition("name").mapInArrow(batched, "key bigint, start bigint, ids binary")
 
 
-def document_token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None, folder: str | None = None, end: int = 1) -> DataFrame:
-    """Write the token ids of all documents, then read back where each one lies and a checksum of its ids."""
-    folder = folder or work_dir(spark, "tokens")
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    shards = write_tokens(read(spark, data_dir, "documents"), folder, tokenizer, end)
-    return read_tokens(shards, folder).select(F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+def token_ids(documents: DataFrame, tokenizer: str, folder: str | None = None, end: int = 1) -> DataFrame:
+    """Write the documents' token ids, then read back where each one lies and a checksum of its ids."""
+    folder = folder or work_dir(documents.sparkSession, "tokens")
+    found = read_tokens(write_tokens(documents, folder, tokenizer, end), folder)
+    return found.select(F.col("key").alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token store of all documents, for the tokenizer file in the folder TOKENIZER_DIR."""
+    return token_ids(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -125,6 +125,15 @@ def find_words(texts: Texts, inside: np.ndarray = BLANK_SEPARATED, hashes: SpanH
     return Words(starts, ends, text, (hashes or SpanHashes(texts.data)).of(starts, ends), np.bincount(text, minlength=len(texts)))
 
 
+def line_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Byte spans of all lines, without their line breaks; those of length 0 at a text's end are left out."""
+    heads = texts.bounds[:-1][texts.bounds[:-1] < texts.bounds[1:]]
+    starts = np.union1d(heads, np.flatnonzero(texts.data == ord("\n")) + 1)
+    starts = starts[starts < len(texts.data)]
+    ends = np.append(starts[1:], len(texts.data))[: len(starts)]
+    return starts, ends - (texts.data[ends - 1] == ord("\n"))
+
+
 def ngrams(words: Words, n: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word and hash of every run of n words within one text.
 
