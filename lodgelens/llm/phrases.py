@@ -28,7 +28,7 @@ _SHIFT = np.uint64(32)
 
 
 def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per segment of about 4 MB of text: keys, and the word positions of these texts.
+    """One row per segment of about 2 MB of text: keys, and the word positions of these texts.
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII;
     A-Z count as a-z. `terms` holds the sorted hashes of the words, `starts`
