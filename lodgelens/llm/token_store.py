@@ -32,7 +32,7 @@ from lodgelens.session import work_dir
 #: Ids after which a shard ends, unless one key has more.
 SHARD_IDS = 8 << 20
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _LETTER_OR_DIGIT = np.array([chr(x).isalnum() and x < 128 for x in range(256)])
 _ASCII_MARK = np.array([32 < x < 127 and not chr(x).isalnum() for x in range(256)])
 
