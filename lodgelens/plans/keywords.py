@@ -226,29 +226,26 @@ def term_search(spark: SparkSession, data_dir: str, term: str = defaults.TERM) -
     )
 
 
-# Sample size under which document frequencies are counted exactly; larger
-# corpora are sampled down to it, which keeps the standard error of a
-# doc_freq estimate below 0.0002 * N.
-DF_SAMPLE_ROWS = 6_250_000
+# Terms that the frequent-items sketch tracks. With about a hundred words a row
+# this finds every term whose document frequency differs from the k-th by more
+# than 0.001 * N.
+TRACKED_TERMS = 1 << 19
 
 
 def approx_document_frequency_top(
-    spark: SparkSession, data_dir: str, k: int = 1000, sample_rows: int = DF_SAMPLE_ROWS, seed: int = 17
+    spark: SparkSession, data_dir: str, k: int = 1000, tracked: int = TRACKED_TERMS
 ) -> DataFrame:
-    """The k terms in the most rows, with doc_freq estimated from a row sample.
+    """The k terms in the most rows, with their document frequency.
 
-    Up to ``sample_rows`` rows every row is used and the counts are exact.
-    Beyond it a Bernoulli sample of about ``sample_rows`` rows is counted and
-    scaled, so the aggregation never covers the whole corpus vocabulary.
+    A sketch of bounded size over all rows proposes twice as many terms; only
+    these are then counted, so no aggregation covers the whole vocabulary.
     """
     docs = with_tokens(read_listings(spark, data_dir).select("description"))
-    n = docs.count()
-    fraction = 1.0 if n <= sample_rows else sample_rows / n
-    sample = docs if fraction >= 1.0 else docs.sample(fraction=fraction, seed=seed)
-    est = df_of_terms(sample).select(
-        "term", F.round(F.col("doc_freq") / F.lit(fraction)).cast("bigint").alias("doc_freq_estimate")
-    )
-    return est.orderBy(F.col("doc_freq_estimate").desc(), F.col("term").desc()).limit(k)
+    terms = docs.select(F.explode(F.array_distinct("tokens")).alias("term"))
+    top = terms.agg(F.expr(f"approx_top_k(term, {2 * k}, {tracked})").alias("top"))
+    proposed = top.select(F.explode("top.item").alias("term"))
+    counted = df_of_terms(docs, proposed).withColumnRenamed("doc_freq", "doc_freq_estimate")
+    return counted.orderBy(F.col("doc_freq_estimate").desc(), F.col("term").desc()).limit(k)
 
 
 def approx_distinct_terms_by_area(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

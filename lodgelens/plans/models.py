@@ -19,7 +19,7 @@ vocabulary.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,15 +116,15 @@ def price_features(labelled: DataFrame) -> DataFrame:
 
 
 def price_pipeline() -> Pipeline:
-    """One-hot room type and area, binary amenities, IDF-weighted hashed words, position; elastic-net regression."""
+    """One-hot room type and area, hashed amenities, IDF-weighted hashed words, position; elastic-net regression."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="room_category", outputCol="room_ix", handleInvalid="keep"),
             StringIndexer(inputCol="area_category", outputCol="area_ix", handleInvalid="keep"),
             OneHotEncoder(inputCols=["room_ix", "area_ix"], outputCols=["room_vec", "area_vec"], handleInvalid="keep"),
-            CountVectorizer(inputCol="amenity_list", outputCol="amenity_vec", binary=True, minDF=2.0),
+            HashingTF(inputCol="amenity_list", outputCol="amenity_vec", binary=True, numFeatures=PRICE_WORD_FEATURES),
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=PRICE_WORD_FEATURES),
-            IDF(inputCol="tf", outputCol="words_vec", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="words_vec"),
             VectorAssembler(
                 inputCols=["room_vec", "area_vec", "amenity_vec", "words_vec", "lat", "lon", "no_position"],
                 outputCol="features",

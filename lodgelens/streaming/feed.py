@@ -6,11 +6,11 @@ read as a stream by the stateful jobs, so each query holds one stateful
 operator and every stage restarts from its own checkpoint without losing or
 repeating rows.
 
-Redelivered copies are exact copies, received_at included, and arrive
-minutes after the original, so de-duplication by event_id within a
-watermark on received_at drops every copy while its state stays bounded.
-No job drops late events: the stateful aggregations keep their keys for
-the life of the table, however late an event arrives.
+Redelivered copies are dropped by event_id, whenever they arrive. No job drops
+late events: the ingest remembers every event_id and the stateful aggregations
+keep their keys for the life of the table. For a feed whose ids outgrow the
+executors' memory, set the session's state store to RocksDB, which keeps them on
+disk.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +23,6 @@ from lodgelens.session import work_dir
 from lodgelens.streaming.sources import table_stream
 from lodgelens.streaming.upsert import batch_writer, read_upserted
 
-# How long a redelivered copy may trail its original, in received_at.
-REDELIVERY_WATERMARK = "2 hours"
-
 EVENT_COLUMNS = [
     "event_id", "listing_id", "date", "available", "price_value", "minimum_nights", "source", "event_time",
     "received_at",
@@ -76,7 +73,7 @@ def start_ingest(
     spark: SparkSession, data_dir: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
 ):
     stream = table_stream(spark, data_dir, "availability_events", max_files_per_trigger)
-    unique = stream.withWatermark("received_at", REDELIVERY_WATERMARK).dropDuplicatesWithinWatermark(["event_id"])
+    unique = stream.dropDuplicates(["event_id"])
     return (
         typed_events(unique)
         .writeStream.format("parquet")
@@ -91,12 +88,12 @@ def ingest_availability_events(
 ) -> DataFrame:
     """Appends every event of the feed once to the events table.
 
-    Runs the stream until the feed is drained; a rerun with the same table and
-    checkpoint resumes where the last run stopped.
+    Runs the stream until the feed is drained; a rerun with the same table
+    resumes where the last run stopped. The checkpoint lies beside the table
+    unless another place is given.
     """
-    root = work_dir(spark, "events")
-    table = table or f"{root}/table"
-    run_to_end(start_ingest(spark, data_dir, table, checkpoint or f"{root}/checkpoint"))
+    table = (table or f"{work_dir(spark, 'events')}/table").rstrip("/")
+    run_to_end(start_ingest(spark, data_dir, table, checkpoint or f"{table}_checkpoint"))
     return spark.read.schema(EVENTS_TABLE).parquet(table).select(*EVENT_COLUMNS)
 
 

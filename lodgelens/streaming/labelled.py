@@ -25,15 +25,15 @@ def labeled_listings_stream(
     """Labels listing rows as they land and appends each labelled row once.
 
     A stream-static join against the broadcast area index; the file sink and
-    its checkpoint make a restart neither lose nor repeat rows.
+    its checkpoint, beside the table unless another place is given, make a
+    restart neither lose nor repeat rows.
     """
-    root = work_dir(spark, "labelled_stream")
-    table = table or f"{root}/table"
+    table = (table or f"{work_dir(spark, 'labelled_stream')}/table").rstrip("/")
     rows = table_stream(spark, data_dir, "listings")
     labelled = label_listings(rows, neighbourhood_index(spark, data_dir))
     q = (
         labelled.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint or f"{root}/checkpoint")
+        .option("checkpointLocation", checkpoint or f"{table}_checkpoint")
         .trigger(availableNow=True)
         .start(table)
     )

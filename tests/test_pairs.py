@@ -209,3 +209,11 @@ def test_components_of_random_graphs_match_union_find(spark):
     e = spark.createDataFrame(edges, "src string, dst string")
     got = {r.id: r.component for r in connected_components(v, e).collect()}
     assert got == want
+
+
+def test_cells_meet_beyond_the_poles(spark):
+    """Swapped coordinates, as latitude -118.2, meet the points that the distance formula puts beside them."""
+    points = spark.createDataFrame([(-118.2, 34.0), (-61.8, -146.0), (-118.2003, 34.0)], "latitude double, longitude double")
+    home = proximity.with_home_cell(points, 0.1).select("_cy", "_cx").collect()
+    reach = proximity.with_reach_cells(points.limit(1), 0.1).select("_cy", "_cx").collect()
+    assert all(x in reach for x in home)

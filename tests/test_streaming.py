@@ -71,3 +71,15 @@ def test_labelled_listings_stream_restart(spark, data_root, scratch):
 def test_stream_matches_duckdb(spark, data_root, name, job, sql):
     folder = data_dir("odd")
     assert_same(job(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_ingest_keeps_late_events_of_later_runs(spark, data_root, scratch, newest_first):
+    """Files that land one by one, in either order, give every event once with only the table named."""
+    rows = pq.read_table(f"{data_root}/sf0.001/availability_events.parquet").sort_by("received_at")
+    landing, table, size = f"{scratch}/in/availability_events.parquet", f"{scratch}/events", len(rows) // 3 + 1
+    os.makedirs(landing)
+    for i in (2, 1, 0) if newest_first else (0, 1, 2):
+        pq.write_table(rows.slice(i * size, size), f"{landing}/{i}.parquet")
+        events = feed.ingest_availability_events(spark, f"{scratch}/in", table)
+    assert events.count() == events.select("event_id").distinct().count() == len(rows.column("event_id").unique())
