@@ -3,23 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a job broadcasts without asking the planner.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest side, in bytes of its rows as text, that a job broadcasts without asking the planner.
+BROADCAST_BYTES = 128 << 20
 
 
-def rows_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Runs one job that stops counting after ``max_rows + 1`` rows, so the check
-    is cheap even when the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
+def size_in_bytes(df: DataFrame) -> int:
+    """Bytes of all rows as text. Every partition adds up its own; only the sums move."""
+    return df.agg(F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*df.columns)))), F.lit(0))).first()[0]
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``broadcast(df)`` when it is proven small, else ``df`` for a shuffle join.
 
     Beyond the bound the join stays a shuffle join on its keys; adaptive query
     execution then splits skewed partitions instead of one task taking them.
     """
-    return F.broadcast(df) if rows_at_most(df, max_rows) else df
+    return F.broadcast(df) if size_in_bytes(df) <= max_bytes else df

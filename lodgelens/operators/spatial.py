@@ -26,16 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgelens.functions import geo
-from lodgelens.operators.joins import rows_at_most
+from lodgelens.operators.joins import BROADCAST_BYTES, size_in_bytes
 
 # Height of one latitude band in degrees (about 1.1 km).
 BAND_DEGREES = 0.01
 # Width of one longitude column in degrees.
 COLUMN_DEGREES = 0.05
 
-# Largest index, counted in (band, edge) rows, that is broadcast.
-MAX_BROADCAST_EDGE_ROWS = 2_000_000
-
 LABEL = T.StructType(
     [
         T.StructField("feature_pos", T.LongType()),
@@ -112,7 +109,7 @@ def area_index(
     """(index, small): one row per cell with its features, and whether the
     index passed the broadcast size check."""
     ec = _edge_cells(edges, band, column)
-    small = rows_at_most(ec, MAX_BROADCAST_EDGE_ROWS)
+    small = size_in_bytes(ec) <= BROADCAST_BYTES
     per_feature = ec.groupBy(
         "band", "col", "feature_pos", "neighbourhood", "neighbourhood_group", "min_lon", "max_lon"
     ).agg(F.collect_list("edge").alias("edges"))

@@ -10,8 +10,11 @@ from lodgelens.operators.current import current_listings
 from lodgelens.plans import defaults
 from lodgelens.plans.neighbourhoods import POINT_LABELS_SQL, label_listings, neighbourhood_index
 from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, price_sql
+from lodgelens.session import work_dir
+from lodgelens.sources.sinks import stored
 from lodgelens.sources.tables import read_calendar, read_listings
 
+
 def distinct_calendar(calendar: DataFrame) -> DataFrame:
     """Exact repeats once; rows equal in (listing_id, date) are copies."""
     return calendar.dropDuplicates(["listing_id", "date"])
@@ -20,7 +23,12 @@ def distinct_calendar(calendar: DataFrame) -> DataFrame:
 def ingest_calendar(
     spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
-    """Typed calendar rows; a table partitioned by day when ``output`` is given."""
+    """Typed calendar rows, written as a table partitioned by day.
+
+    Rows with a bad day or flag go to ``quarantine`` with their reasons. Both
+    tables are written to a fresh work folder where no path is given. Adaptive
+    execution gathers small days and splits large ones over several tasks.
+    """
     cal = distinct_calendar(read_calendar(spark, data_dir)).withColumn("_day", iso_day())
     ok_day = F.col("_day").isNotNull()
     ok_flag = F.coalesce(F.col("available").isin("t", "f"), F.lit(False))
@@ -32,20 +40,15 @@ def ingest_calendar(
         "minimum_nights",
         "maximum_nights",
     )
-    if output is not None:
-        good.repartition("date").write.mode("overwrite").partitionBy("date").parquet(output)
-    if quarantine is not None:
-        reasons = F.array_compact(F.array(
-            F.when(~ok_day, F.lit("bad_date")), F.when(~ok_flag, F.lit("bad_available"))
-        ))
-        (
-            cal.where(~(ok_day & ok_flag))
-            .select("listing_id", "date", "available", "price", "minimum_nights", "maximum_nights",
-                    reasons.alias("reasons"))
-            .write.mode("overwrite")
-            .parquet(quarantine)
-        )
-    return good
+    reasons = F.array_compact(F.array(
+        F.when(~ok_day, F.lit("bad_date")), F.when(~ok_flag, F.lit("bad_available"))
+    ))
+    bad = cal.where(~(ok_day & ok_flag)).select(
+        "listing_id", "date", "available", "price", "minimum_nights", "maximum_nights", reasons.alias("reasons")
+    )
+    folder = work_dir(spark, "calendar")
+    bad.write.parquet(quarantine or f"{folder}/quarantine")
+    return stored(good.hint("rebalance", "date"), output or f"{folder}/table", "date")
 
 
 def available_listings_on_date(spark: SparkSession, data_dir: str, date: str = defaults.DATE) -> DataFrame:
@@ -96,8 +99,9 @@ def free_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("_run")
 
 
-def _labels_of_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    cur = current_listings(read_listings(spark, data_dir)).select("id", "longitude", "latitude")
+def listing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """listing_id with the labels of its current row."""
+    cur = current_listings(read_listings(spark, data_dir), "id", "longitude", "latitude")
     return label_listings(cur, neighbourhood_index(spark, data_dir)).select(
         F.col("id").alias("listing_id"), "neighbourhood", "neighbourhood_group"
     )
@@ -108,7 +112,7 @@ def area_availability_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = read_calendar(spark, data_dir).groupBy("listing_id", "date").agg(
         F.max(F.coalesce(F.col("available") == "t", F.lit(False))).alias("free")
     )
-    labelled = per_day.join(_labels_of_ids(spark, data_dir), "listing_id", "left").select(
+    labelled = per_day.join(listing_labels(spark, data_dir), "listing_id", "left").select(
         F.coalesce("neighbourhood", F.lit("")).alias("neighbourhood"),
         F.coalesce("neighbourhood_group", F.lit("")).alias("neighbourhood_group"),
         "date",
@@ -122,7 +126,7 @@ def area_availability_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_price_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free nights, priced nights and mean asking price per day and room type."""
     free = distinct_calendar(read_calendar(spark, data_dir)).where(F.col("available") == "t")
-    rooms = current_listings(read_listings(spark, data_dir)).select(F.col("id").alias("listing_id"), "room_type")
+    rooms = current_listings(read_listings(spark, data_dir), "id", "room_type").withColumnRenamed("id", "listing_id")
     p = price_value("price")
     return free.join(rooms, "listing_id").groupBy("date", "room_type").agg(
         F.count(F.lit(1)).alias("available_nights"),

@@ -2,12 +2,17 @@
 activity, flips, lateness and delay percentiles, and the calendar with the
 feed merged in."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgelens.functions.dates import utc_day
 from lodgelens.functions.text import price_value
 from lodgelens.operators.sequences import successive_changes
+from lodgelens.session import work_dir
+from lodgelens.sources.sinks import stored
 from lodgelens.sources.tables import read_availability_events, read_calendar, read_listings
 from lodgelens.plans.sql_text import price_sql
 
@@ -92,60 +97,68 @@ def approx_distinct_listings_per_day(spark: SparkSession, data_dir: str, rsd: fl
     )
 
 
-def latest_event_per_day(events: DataFrame) -> DataFrame:
-    """Per (listing_id, date) the winning event (latest event_time, then event_id)
-    and the number of distinct events, as one pre-aggregated pass."""
-    ev = distinct_events(events)
-    win = F.max_by(
-        F.struct("available", "price", "minimum_nights", "event_time", "event_id"), F.struct("event_time", "event_id")
+CALENDAR_VERSION = T.StructType(
+    [
+        T.StructField("listing_id", T.StringType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("available", T.BooleanType()),
+        T.StructField("price_value", T.DoubleType()),
+        T.StructField("minimum_nights", T.IntegerType()),
+        T.StructField("maximum_nights", T.IntegerType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("event_id", T.LongType()),
+    ]
+)
+
+
+def calendar_rows(calendar: DataFrame) -> DataFrame:
+    """Raw calendar rows in the columns of the merged table."""
+    return calendar.select(
+        "listing_id", "date",
+        F.when(F.col("available") == "t", True).when(F.col("available") == "f", False).alias("available"),
+        price_value("price").alias("price_value"), "minimum_nights", "maximum_nights", F.lit("calendar").alias("source"),
+        F.lit(None).cast("timestamp").alias("event_time"), F.lit(None).cast("bigint").alias("event_id"),
     )
-    return ev.groupBy("listing_id", "date").agg(win.alias("w"), F.count(F.lit(1)).alias("events")).select(
-        "listing_id",
-        "date",
-        (F.col("w.available") == "t").alias("available"),
-        price_value("w.price").alias("price_value"),
-        F.col("w.minimum_nights").alias("minimum_nights"),
-        F.col("w.event_time").alias("event_time"),
-        F.col("w.event_id").alias("event_id"),
-        "events",
+
+
+def event_rows(events: DataFrame) -> DataFrame:
+    """Raw feed events in the columns of the merged table."""
+    return events.select(
+        "listing_id", "date", F.coalesce(F.col("available") == "t", F.lit(False)).alias("available"),
+        price_value("price").alias("price_value"), "minimum_nights", F.lit(None).cast("int").alias("maximum_nights"),
+        F.lit("event").alias("source"), "event_time", "event_id",
     )
 
 
-def merge_events_into_calendar(calendar: DataFrame, latest: DataFrame) -> DataFrame:
-    """Calendar snapshot with the newest event per listing-day laid over it.
+def merge_calendar(*tables: DataFrame) -> DataFrame:
+    """One row per listing-day: its newest event, or its calendar row where it has none.
 
-    Re-running the merge on its own output with the same events changes
-    nothing: event keys always take the event's values.
+    The winner keeps its event time and id, so tables can be merged in any
+    order, in pieces or again: an older event never replaces a newer one.
+    ``maximum_nights`` always comes from the calendar.
     """
-    cal = calendar.dropDuplicates(["listing_id", "date"]).select(
-        "listing_id",
-        "date",
-        F.when(F.col("available") == "t", True).when(F.col("available") == "f", False).alias("c_available"),
-        price_value("price").alias("c_price"),
-        F.col("minimum_nights").alias("c_min"),
-        "maximum_nights",
-    )
-    ev = latest.select(
-        "listing_id", "date", F.col("available").alias("e_available"), F.col("price_value").alias("e_price"),
-        F.col("minimum_nights").alias("e_min"), F.lit(True).alias("has_event"),
-    )
-    j = cal.join(ev, ["listing_id", "date"], "full_outer")
-    e = F.coalesce(F.col("has_event"), F.lit(False))
-    return j.select(
-        "listing_id",
-        "date",
-        F.when(e, F.col("e_available")).otherwise(F.col("c_available")).alias("available"),
-        F.when(e, F.col("e_price")).otherwise(F.col("c_price")).alias("price_value"),
-        F.when(e, F.col("e_min")).otherwise(F.col("c_min")).alias("minimum_nights"),
-        "maximum_nights",
-        F.when(e, F.lit("event")).otherwise(F.lit("calendar")).alias("source"),
-    )
+    rows = reduce(DataFrame.unionByName, tables)
+    state = ["available", "price_value", "minimum_nights", "source", "event_time", "event_id"]
+    newest = F.max_by(F.struct(*state), F.struct(F.col("source") == "event", "event_time", "event_id"))
+    merged = rows.groupBy("listing_id", "date").agg(newest.alias("_w"), F.max("maximum_nights").alias("maximum_nights"))
+    return merged.select("listing_id", "date", "_w.*", "maximum_nights").select(CALENDAR_VERSION.names)
+
 
+def calendar_with_events(
+    spark: SparkSession, data_dir: str, output: str | None = None, previous: str | None = None
+) -> DataFrame:
+    """Each listing-day of the calendar or the feed with its newest known state.
 
-def calendar_with_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing-day of the calendar or the feed with its newest known state."""
-    latest = latest_event_per_day(read_availability_events(spark, data_dir))
-    return merge_events_into_calendar(read_calendar(spark, data_dir), latest)
+    Merges the calendar and events of ``data_dir`` into the table's last version
+    in the folder ``previous`` (none for a new table) and writes a new version to
+    ``output``, or else to a fresh work folder.
+    """
+    tables = [calendar_rows(read_calendar(spark, data_dir)), event_rows(read_availability_events(spark, data_dir))]
+    if previous:
+        tables.append(spark.read.schema(CALENDAR_VERSION).parquet(previous))
+    merged = stored(merge_calendar(*tables), output or work_dir(spark, "calendar_with_events"))
+    return merged.drop("event_time", "event_id")
 
 
 _DISTINCT_EVENTS_SQL = "ev AS (SELECT DISTINCT ON (event_id) * FROM availability_events)"
@@ -180,7 +193,7 @@ w0 AS (SELECT listing_id, date,
 w AS (SELECT listing_id, date, s.available AS available, s.price AS price, s.mn AS mn FROM w0),
 c AS (SELECT DISTINCT ON (listing_id, date) * FROM calendar)
 SELECT coalesce(w.listing_id, c.listing_id) AS listing_id, coalesce(w.date, c.date) AS date,
-       CASE WHEN w.listing_id IS NOT NULL THEN w.available = 't'
+       CASE WHEN w.listing_id IS NOT NULL THEN coalesce(w.available = 't', false)
             ELSE CASE c.available WHEN 't' THEN true WHEN 'f' THEN false END END AS available,
        CASE WHEN w.listing_id IS NOT NULL THEN {price_sql('w.price')} ELSE {price_sql('c.price')} END AS price_value,
        CASE WHEN w.listing_id IS NOT NULL THEN w.mn ELSE c.minimum_nights END AS minimum_nights,

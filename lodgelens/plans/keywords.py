@@ -2,8 +2,8 @@
 
 Each job reads the listings (and, for areas, the neighbourhood features),
 scores terms by unlogged TF-IDF against every listings row and returns the
-100 best as ``(rank, term, score)``. With ``output`` set, the ranked
-``term,score`` lines are also written as one file.
+100 best as ``(rank, term, score)``. The ranked ``term,score`` lines are also
+written as one file: to ``output``, or else to a fresh work folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +25,17 @@ from lodgelens.plans import defaults
 from lodgelens.plans.neighbourhoods import CONTAINMENT_SQL, label_listings, neighbourhood_index
 from lodgelens.session import work_dir
 from lodgelens.sources.schemas import LISTINGS
-from lodgelens.sources.sinks import write_keywords
+from lodgelens.sources.sinks import stored, write_keywords
 from lodgelens.sources.tables import read_listings
 
 log = logging.getLogger(__name__)
 
 
 def _finish(result: DataFrame, output: str | None) -> DataFrame:
-    if output is not None:
-        write_keywords(result, output)
-    return result
+    folder = work_dir(result.sparkSession, "keywords")
+    ranked = stored(result, f"{folder}/table")
+    write_keywords(ranked, output or f"{folder}/ranked")
+    return ranked
 
 
 def keywords_of_listing(docs: DataFrame, listing_id: str, k: int = 100) -> DataFrame:
@@ -56,6 +57,11 @@ def listing_keywords(
     return _finish(keywords_of_listing(docs, listing_id, k), output)
 
 
+def keywords_inside(listings: DataFrame, index, k: int = 100) -> DataFrame:
+    """Top terms of the rows that lie in any feature of ``index``."""
+    inside = spatial.with_containing(listings, index).where(F.size("containing") > 0)
+    return selection_keywords(with_tokens(listings), with_tokens(inside), k)
+
 
 def area_keywords(
     spark: SparkSession,
@@ -71,10 +77,7 @@ def area_keywords(
     later non-matching feature also contains still counts.
     """
     listings = read_listings(spark, data_dir).select("id", "description", "longitude", "latitude")
-    docs = with_tokens(listings)
-    inside = spatial.with_containing(docs, neighbourhood_index(spark, data_dir, area))
-    selected = inside.where(F.size("containing") > 0)
-    return _finish(selection_keywords(docs, selected, k), output)
+    return _finish(keywords_inside(listings, neighbourhood_index(spark, data_dir, area), k), output)
 
 
 def write_enriched(spark: SparkSession, data_dir: str, path: str) -> str:
@@ -84,7 +87,7 @@ def write_enriched(spark: SparkSession, data_dir: str, path: str) -> str:
     line-based text file cannot.
     """
     labelled = label_listings(read_listings(spark, data_dir), neighbourhood_index(spark, data_dir))
-    labelled.write.mode("overwrite").parquet(path)
+    labelled.write.parquet(path)
     return path
 
 

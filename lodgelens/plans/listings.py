@@ -11,6 +11,7 @@ from lodgelens.plans.neighbourhoods import POINT_LABELS_SQL, label_listings, nei
 from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, amenities_sql, price_sql
 from lodgelens.session import work_dir
 from lodgelens.sources.schemas import LISTING_COLUMNS, LISTINGS
+from lodgelens.sources.sinks import stored
 from lodgelens.sources.tables import read_listings
 
 
@@ -33,22 +34,25 @@ def quarantine_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reasons", F.array_compact(F.array(*flags)))
 
 
+def typed_listings(checked: DataFrame) -> DataFrame:
+    """The good rows of ``quarantine_reasons`` with price_value and amenity_list."""
+    return checked.where(F.size("reasons") == 0).select(
+        *LISTING_COLUMNS, price_value("price").alias("price_value"), amenity_list("amenities").alias("amenity_list")
+    )
+
+
 def ingest_listings(
     spark: SparkSession, data_dir: str, output: str | None = None, quarantine: str | None = None
 ) -> DataFrame:
     """Typed listings: distinct good rows plus price_value and amenity_list.
 
-    Bad rows, with all their reasons, go to ``quarantine`` when it is given.
+    Bad rows, with all their reasons, go to ``quarantine``. Both tables are
+    written to a fresh work folder where no path is given.
     """
     checked = quarantine_reasons(distinct_rows(read_listings(spark, data_dir)))
-    good = checked.where(F.size("reasons") == 0).select(
-        *LISTING_COLUMNS, price_value("price").alias("price_value"), amenity_list("amenities").alias("amenity_list")
-    )
-    if output is not None:
-        good.write.mode("overwrite").parquet(output)
-    if quarantine is not None:
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(quarantine)
-    return good
+    folder = work_dir(spark, "listings")
+    checked.where(F.size("reasons") > 0).write.parquet(quarantine or f"{folder}/quarantine")
+    return stored(typed_listings(checked), output or f"{folder}/table")
 
 
 def listing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +150,10 @@ def incremental_neighborhood_labels(
 def duplicate_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in two or more rows: rows, distinct rows, scrapes and exact copies.
 
-    Rows are first grouped on every column (nulls equal), which counts the
-    copies of each distinct row; a second aggregation per id follows.
+    Rows equal in (id, scrape_id) are copies of each other, so only these two
+    columns are read; a second aggregation per id follows.
     """
-    listings = read_listings(spark, data_dir)
-    copies = listings.groupBy(*LISTING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    copies = read_listings(spark, data_dir).groupBy("id", "scrape_id").agg(F.count(F.lit(1)).alias("copies"))
     per_id = copies.groupBy("id").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -195,7 +198,7 @@ def scrape_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listings per host, room types, entire homes and share of all."""
-    cur = latest_rows(read_listings(spark, data_dir))
+    cur = latest_rows(read_listings(spark, data_dir), "host_id", "room_type")
     total = cur.agg(F.count(F.lit(1))).scalar()
     return cur.groupBy("host_id").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -229,15 +232,16 @@ def listing_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def labelled_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current listings with neighbourhood labels from the spatial join."""
-    cur = latest_rows(read_listings(spark, data_dir))
+def labelled_current_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current listings, or ``columns`` of them, with neighbourhood labels from the spatial join."""
+    cur = latest_rows(read_listings(spark, data_dir), *columns)
     return label_listings(cur, neighbourhood_index(spark, data_dir))
 
 
 def area_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, min, max and mean price of priced current listings per label and room type."""
-    priced = labelled_current_listings(spark, data_dir).withColumn("p", price_value("price")).where(F.col("p").isNotNull())
+    current = labelled_current_listings(spark, data_dir, "longitude", "latitude", "room_type", "price")
+    priced = current.withColumn("p", price_value("price")).where(F.col("p").isNotNull())
     return priced.groupBy("neighbourhood", "neighbourhood_group", "room_type").agg(
         F.count(F.lit(1)).alias("listings"),
         F.min("p").alias("min_price"),
@@ -248,7 +252,8 @@ def area_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles_by_area(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Quartiles of current prices per label, rank error at most 1/accuracy."""
-    priced = labelled_current_listings(spark, data_dir).withColumn("p", price_value("price")).where(F.col("p").isNotNull())
+    current = labelled_current_listings(spark, data_dir, "longitude", "latitude", "room_type", "price")
+    priced = current.withColumn("p", price_value("price")).where(F.col("p").isNotNull())
     q = F.percentile_approx("p", [0.25, 0.5, 0.75], accuracy)
     return priced.groupBy("neighbourhood", "neighbourhood_group").agg(
         F.count(F.lit(1)).alias("listings"), q.alias("q")
@@ -297,7 +302,7 @@ def area_listing_density(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("properties.neighbourhood_group"), F.lit("")).alias("neighbourhood_group"),
         F.aggregate(F.transform(polys, polygon_area), F.lit(0.0), lambda acc, x: acc + x).alias("area_km2"),
     )
-    cur = latest_rows(read_listings(spark, data_dir)).select("longitude", "latitude")
+    cur = latest_rows(read_listings(spark, data_dir), "longitude", "latitude")
     inside = spatial.with_containing(cur, neighbourhood_index(spark, data_dir))
     counts = inside.select(F.explode("containing.feature_pos").alias("feature_pos")).groupBy("feature_pos").agg(
         F.count(F.lit(1)).alias("listings")

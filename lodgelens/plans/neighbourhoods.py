@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators import spatial
 from lodgelens.plans import defaults
+from lodgelens.session import work_dir
+from lodgelens.sources.sinks import stored
 from lodgelens.sources.tables import read_listings, read_neighbourhoods
 
 
@@ -31,15 +33,13 @@ def assign_neighborhoods(spark: SparkSession, data_dir: str, output: str | None
     """Every listings row with the labels of the last area containing it.
 
     One row out per row in: the listing side is never shuffled when the index
-    is broadcast, and nothing is de-duplicated or joined back. ``output``
-    receives the enriched table as Parquet, which keeps descriptions holding
-    tabs and newlines intact.
+    is broadcast, and nothing is de-duplicated or joined back. The enriched
+    table is written to ``output``, or else to a fresh work folder, as Parquet,
+    which keeps descriptions holding tabs and newlines intact.
     """
     listings = read_listings(spark, data_dir)
-    result = label_listings(listings, neighbourhood_index(spark, data_dir))
-    if output is not None:
-        result.write.mode("overwrite").parquet(output)
-    return result
+    labelled = label_listings(listings, neighbourhood_index(spark, data_dir))
+    return stored(labelled, output or work_dir(spark, "enriched"))
 
 
 def containing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,20 +171,16 @@ def ingest_neighbourhoods(
 ) -> DataFrame:
     """Edge table of the features with at least one vertex, in file order.
 
-    Features without any vertex go to ``quarantine`` when it is given.
+    Features without any vertex go to ``quarantine``. Both tables are written to
+    a fresh work folder where no path is given.
     """
     edges = spatial.area_edges(read_neighbourhoods(spark, data_dir))
-    good = edges.where(F.col("n_vertices") > 0).drop("n_vertices")
-    if output is not None:
-        good.write.mode("overwrite").parquet(output)
-    if quarantine is not None:
-        (
-            edges.where(F.col("n_vertices") == 0)
-            .select("feature_pos", "neighbourhood", "neighbourhood_group", F.lit("no_vertex").alias("reason"))
-            .write.mode("overwrite")
-            .parquet(quarantine)
-        )
-    return good
+    folder = work_dir(spark, "neighbourhoods")
+    bad = edges.where(F.col("n_vertices") == 0)
+    bad.select("feature_pos", "neighbourhood", "neighbourhood_group", F.lit("no_vertex").alias("reason")).write.parquet(
+        quarantine or f"{folder}/quarantine"
+    )
+    return stored(edges.where(F.col("n_vertices") > 0).drop("n_vertices"), output or f"{folder}/table")
 
 
 # DuckDB statement of containment used by the oracles below: every

@@ -3,7 +3,8 @@
 Every writer passes fields through untouched: no quoting, no escaping, no
 trimming, and empty text stays empty. Ranked outputs are small (at most k
 rows) and go to one part file in rank order; table outputs are written in
-parallel, one part file per task.
+parallel, one part file per task. A path that already exists is left alone and
+the write fails, unless ``mode`` says otherwise.
 """
 
 from pyspark.sql import DataFrame
@@ -25,23 +26,29 @@ def _raw_writer(df: DataFrame, sep: str, header: bool, mode: str):
     )
 
 
-def write_ranked(df: DataFrame, path: str, columns: list[str], sep: str, mode: str = "overwrite") -> None:
+def stored(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table and returns that table, so that nothing is computed again."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
+def write_ranked(df: DataFrame, path: str, columns: list[str], sep: str, mode: str = "errorifexists") -> None:
     """One part file of ``columns`` in ``rank`` order, no header."""
     ordered = df.coalesce(1).sortWithinPartitions("rank").select(*columns)
     _raw_writer(ordered, sep, False, mode).csv(path)
 
 
-def write_keywords(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_keywords(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``term,score`` lines in rank order, comma-separated, as one file."""
     write_ranked(df, path, ["term", "score"], ",", mode)
 
 
-def write_alternatives(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_alternatives(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """``id, name, common_count, distance_km, price`` tab-separated, one file."""
     write_ranked(df, path, ["id", "name", "common_count", "distance_km", "price"], "\t", mode)
 
 
-def write_table_tsv(df: DataFrame, path: str, header_names: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_table_tsv(df: DataFrame, path: str, header_names: list[str] | None = None, mode: str = "errorifexists") -> None:
     """A tab-separated table with a header line, written in parallel.
 
     ``header_names`` renames the columns for the header only, so a map tool
@@ -53,6 +60,6 @@ def write_table_tsv(df: DataFrame, path: str, header_names: list[str] | None = N
     _raw_writer(out, "\t", True, mode).csv(path)
 
 
-def write_single_tsv(df: DataFrame, path: str, header_names: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_single_tsv(df: DataFrame, path: str, header_names: list[str] | None = None, mode: str = "errorifexists") -> None:
     """As ``write_table_tsv`` but as one part file, for small map layers."""
     write_table_tsv(df.coalesce(1), path, header_names, mode)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgelens.sources import schemas
+from lodgelens.sources.tables import table_path
 
 RAW_TSV_OPTIONS = {
     "sep": "\t",
@@ -22,17 +23,17 @@ RAW_TSV_OPTIONS = {
 }
 
 
-def _all_text(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-
-
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A header-led, unquoted tab-separated file read by ``schema``'s columns.
+    """``schema``'s columns of an unquoted tab-separated file, found by the names in its header.
 
-    Every field is read as text and then cast; a short row gives '' for the
-    missing text fields and null for missing numbers.
+    The file may hold more columns, in any order. Every field is read as text
+    and then cast; a short row, or a column that the file lacks, gives '' for
+    text and null for numbers. The first column of ``schema`` must be there.
     """
-    text = spark.read.options(**RAW_TSV_OPTIONS).schema(_all_text(schema)).csv(path)
+    text = spark.read.options(**RAW_TSV_OPTIONS).csv(path)
+    if schema.names[0] not in text.columns:
+        raise ValueError(f"{path} has no column {schema.names[0]!r} in its header")
+    text = text.withColumns({x: F.lit(None).cast("string") for x in schema.names if x not in text.columns})
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
@@ -65,3 +66,10 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
         F.col("f.properties").alias("properties"),
         F.col("f.geometry").alias("geometry"),
     )
+
+
+def import_text_files(spark: SparkSession, data_dir: str, listings: str, calendar: str, neighbourhoods: str) -> None:
+    """Writes the raw export files as the Parquet tables in ``data_dir`` that all jobs read."""
+    read_listings_tsv(spark, listings).write.parquet(table_path(data_dir, "listings"))
+    read_calendar_tsv(spark, calendar).write.parquet(table_path(data_dir, "calendar"))
+    read_geojson(spark, neighbourhoods).write.parquet(table_path(data_dir, "neighbourhoods"))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgelens.operators import alternatives as alt
-from lodgelens.operators.current import current_listings
-from lodgelens.operators.joins import checked_broadcast
 from lodgelens.operators.topk import top_k
 from lodgelens.plans import defaults
+from lodgelens.plans.calendar import listing_labels
 from lodgelens.plans.keywords import ENRICHED
 from lodgelens.plans.neighbourhoods import label_listings, neighbourhood_index
 from lodgelens.session import work_dir
+from lodgelens.sources.sinks import stored
 from lodgelens.sources.tables import read_calendar, read_listings
 from lodgelens.streaming.feed import _ensure_events, events_table_stream, run_to_end
 from lodgelens.streaming.sources import table_stream
@@ -41,20 +41,8 @@ def labeled_listings_stream(
     return spark.read.schema(ENRICHED).parquet(table)
 
 
-def _materialised_labels(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """listing_id -> labels of its current row, written once for the stream to join."""
-    cur = current_listings(read_listings(spark, data_dir)).select("id", "longitude", "latitude", "last_scraped", "scrape_id")
-    labels = label_listings(cur, neighbourhood_index(spark, data_dir)).select(
-        F.col("id").alias("listing_id"), "neighbourhood", "neighbourhood_group"
-    )
-    labels.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-AREA_STATE = T.StructType(
+FREE_STATE = T.StructType(
     [
-        T.StructField("neighbourhood", T.StringType()),
-        T.StructField("neighbourhood_group", T.StringType()),
         T.StructField("listing_id", T.StringType()),
         T.StructField("date", T.StringType()),
         T.StructField("free", T.BooleanType()),
@@ -67,19 +55,14 @@ def area_availability_stream(
 ) -> DataFrame:
     """Listings with events and listings currently free, per label and day.
 
-    The stream keeps the winning event per listing-day in its state; the
-    labels come from the static current listings through a checked broadcast.
+    The stream keeps the winning event per listing-day in its state. Labels are
+    joined when the state is read, so a listing whose label changes between two
+    runs counts under its new area only.
     """
     events_table = _ensure_events(spark, data_dir, events_table)
     root = root or work_dir(spark, "area_availability")
-    labels = checked_broadcast(_materialised_labels(spark, data_dir, f"{root}/labels"))
-    ev = events_table_stream(spark, events_table).join(labels, "listing_id", "left")
-    state = ev.groupBy(
-        F.coalesce("neighbourhood", F.lit("")).alias("neighbourhood"),
-        F.coalesce("neighbourhood_group", F.lit("")).alias("neighbourhood_group"),
-        "listing_id",
-        F.col("date_text").alias("date"),
-    ).agg(
+    ev = events_table_stream(spark, events_table)
+    state = ev.groupBy("listing_id", F.col("date_text").alias("date")).agg(
         (F.max_by("available_text", F.struct("event_time", "event_id")) == "t").alias("free")
     )
     q = (
@@ -90,9 +73,12 @@ def area_availability_stream(
         .start()
     )
     run_to_end(q)
-    keys = ["neighbourhood", "neighbourhood_group", "listing_id", "date"]
-    rows = read_upserted(spark, f"{root}/table", keys, spark.createDataFrame([], AREA_STATE))
-    return rows.groupBy("neighbourhood", "neighbourhood_group", "date").agg(
+    rows = read_upserted(spark, f"{root}/table", ["listing_id", "date"], spark.createDataFrame([], FREE_STATE))
+    return rows.join(listing_labels(spark, data_dir), "listing_id", "left").groupBy(
+        F.coalesce("neighbourhood", F.lit("")).alias("neighbourhood"),
+        F.coalesce("neighbourhood_group", F.lit("")).alias("neighbourhood_group"),
+        "date",
+    ).agg(
         F.count(F.lit(1)).alias("listings"),
         F.count(F.when(F.col("free"), F.lit(1))).alias("available_listings"),
     )
@@ -103,27 +89,19 @@ DAY_STATE = T.StructType(
 )
 
 
-def live_ranking(
-    spark: SparkSession, listings: DataFrame, calendar: DataFrame, state: DataFrame,
-    listing_id: str, date: str, markup_pct: float, radius_km: float, n: int,
-) -> DataFrame:
-    """Ranking from the static candidates and the feed's state for ``date``.
+def live_ranking(candidates: DataFrame, calendar_free: DataFrame, state: DataFrame, n: int) -> DataFrame:
+    """Ranking from the static candidates and the feed's state for one date.
 
     A listing is free when its winning event says 't'; without an event for
-    the date, when a calendar row for it says 't'. Each qualifying listings row
+    the date, when it is in ``calendar_free``. Each qualifying listings row
     counts once.
     """
-    pairs = alt.qualifying(listings, alt.anchor_row(listings, listing_id), markup_pct, radius_km)
-    cal_free = (
-        calendar.where((F.col("date") == F.lit(date)) & (F.col("available") == "t"))
-        .select("listing_id").distinct().withColumn("cal_free", F.lit(True))
-    )
     ev = state.select("listing_id", (F.col("available") == "t").alias("ev_free"))
-    free = cal_free.join(ev, "listing_id", "full_outer").where(
+    free = calendar_free.withColumn("cal_free", F.lit(True)).join(ev, "listing_id", "full_outer").where(
         F.coalesce(F.col("ev_free"), F.col("cal_free"), F.lit(False))
     ).select("listing_id")
-    cands = pairs.join(free, pairs["id"] == free["listing_id"], "left_semi")
-    return top_k(cands, alt.ranking(), n).select("rank", "id", "name", "common_count", "distance_km", "price")
+    free_candidates = candidates.join(free, candidates["id"] == free["listing_id"], "left_semi")
+    return top_k(free_candidates, alt.ranking(), n).select("rank", "id", "name", "common_count", "distance_km", "price")
 
 
 def live_alternatives_stream(
@@ -140,12 +118,17 @@ def live_alternatives_stream(
     """One anchor's best n alternatives on ``date``, re-ranked after every micro-batch.
 
     The stream keeps each listing's winning event for the date in its state;
-    after each batch the ranking is recomputed from that state and the static
-    listings and calendar, and written over the previous ranking.
+    after each batch the ranking is recomputed from that state and added as
+    ``ranking/batch_id=<n>``. What doesn't change, the anchor's candidates and
+    who is free by the calendar, is stored once when the stream starts.
     """
     events_table = _ensure_events(spark, data_dir, events_table)
     root = root or work_dir(spark, "live_alternatives")
-    listings, calendar = read_listings(spark, data_dir), read_calendar(spark, data_dir)
+    listings, static = read_listings(spark, data_dir), work_dir(spark, "live_static")
+    anchor = alt.anchor_row(listings, listing_id)
+    candidates = stored(alt.qualifying(listings, anchor, markup_pct, radius_km), f"{static}/candidates")
+    on_date = read_calendar(spark, data_dir).where((F.col("date") == F.lit(date)) & (F.col("available") == "t"))
+    calendar_free = stored(on_date.select("listing_id").distinct(), f"{static}/free")
     table = f"{root}/table"
     empty = spark.createDataFrame([], DAY_STATE)
     store = batch_writer(table)
@@ -153,8 +136,7 @@ def live_alternatives_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         store(batch, batch_id)
         state = read_upserted(batch.sparkSession, table, ["listing_id"], empty)
-        ranking = live_ranking(batch.sparkSession, listings, calendar, state, listing_id, date, markup_pct, radius_km, n)
-        ranking.write.mode("overwrite").parquet(f"{root}/ranking")
+        live_ranking(candidates, calendar_free, state, n).write.mode("append").parquet(f"{root}/ranking/batch_id={batch_id}")
 
     ev = events_table_stream(spark, events_table).where(F.col("date_text") == F.lit(date))
     state = ev.groupBy("listing_id").agg(
@@ -169,8 +151,7 @@ def live_alternatives_stream(
     )
     run_to_end(q)
     state_now = read_upserted(spark, table, ["listing_id"], empty)
-    return live_ranking(spark, listings, calendar, state_now, listing_id, date, markup_pct, radius_km, n)
-
+    return live_ranking(candidates, calendar_free, state_now, n)
 
 
 from lodgelens.plans.alternatives import _ANCHOR_SQL

@@ -6,28 +6,58 @@ import io
 
 import pytest
 
-from lodgelens.plans import alternatives, calendar, events, keywords, listings, neighbourhoods, pairs
+from lodgelens.plans import alternatives, calendar, defaults, events, keywords, listings, neighbourhoods, pairs
+from lodgelens.sources.tables import read_availability_events, read_calendar, read_listings
 from oracle import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 QUADRATIC_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
+
+# Jobs that write a table return what they wrote; these are the plans behind them.
+def listing_keywords(spark, folder):
+    return keywords.keywords_of_listing(read_listings(spark, folder).select("id", "description"), defaults.LISTING_ID)
+
+
+def area_keywords(spark, folder):
+    return keywords.keywords_inside(read_listings(spark, folder), neighbourhoods.neighbourhood_index(spark, folder, defaults.AREA))
+
+
+def find_alternatives(spark, folder):
+    return alternatives.best_alternatives(
+        read_listings(spark, folder), read_calendar(spark, folder), defaults.LISTING_ID, defaults.DATE,
+        defaults.MARKUP_PCT, defaults.RADIUS_KM, defaults.TOP_N)
+
+
+def assign_neighborhoods(spark, folder):
+    return neighbourhoods.label_listings(read_listings(spark, folder), neighbourhoods.neighbourhood_index(spark, folder))
+
+
+def ingest_listings(spark, folder):
+    return listings.typed_listings(listings.quarantine_reasons(listings.distinct_rows(read_listings(spark, folder))))
+
+
+def calendar_with_events(spark, folder):
+    return events.merge_calendar(
+        events.calendar_rows(read_calendar(spark, folder)), events.event_rows(read_availability_events(spark, folder)))
+
+
 JOBS = [
-    keywords.listing_keywords, keywords.area_keywords, keywords.all_listing_keywords,
+    listing_keywords, area_keywords, keywords.all_listing_keywords,
     keywords.all_neighbourhood_keywords, keywords.all_group_keywords, keywords.document_frequency,
     keywords.corpus_stats, keywords.area_term_counts, keywords.term_search,
     keywords.approx_document_frequency_top, keywords.approx_distinct_terms_by_area,
-    alternatives.find_alternatives, alternatives.candidate_map_table, alternatives.alternatives_over_dates,
+    find_alternatives, alternatives.candidate_map_table, alternatives.alternatives_over_dates,
     alternatives.alternatives_for_stay, alternatives.all_alternatives, alternatives.listings_within_radius,
-    neighbourhoods.assign_neighborhoods, neighbourhoods.containing_pairs, neighbourhoods.last_matching_area,
+    assign_neighborhoods, neighbourhoods.containing_pairs, neighbourhoods.last_matching_area,
     neighbourhoods.multi_area_listings, neighbourhoods.area_overlap_pairs, neighbourhoods.area_listing_counts,
-    listings.ingest_listings, listings.duplicate_listing_rows, listings.listing_price_history,
+    ingest_listings, listings.duplicate_listing_rows, listings.listing_price_history,
     listings.scrape_summary, listings.host_listing_counts, listings.amenity_counts, listings.area_price_stats,
     listings.approx_price_quantiles_by_area, listings.area_listing_density,
     calendar.ingest_calendar, calendar.listing_availability_rate, calendar.free_stretches,
     calendar.area_availability_by_date, calendar.calendar_price_by_date,
     events.listing_event_counts, events.availability_flips, events.late_event_report,
-    events.approx_event_lag_quantiles, events.calendar_with_events,
+    events.approx_event_lag_quantiles, calendar_with_events,
     pairs.nearby_listing_pairs, pairs.near_duplicate_descriptions,
 ]
 
@@ -49,9 +79,9 @@ def test_no_python_and_no_quadratic_join(spark, data_root, job):
 
 
 def test_top_k_needs_no_full_sort(spark, data_root):
-    plan = final_plan(keywords.listing_keywords(spark, data_dir("sf0.01")))
+    plan = final_plan(listing_keywords(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject(limit=100" in plan
-    plan = final_plan(alternatives.find_alternatives(spark, data_dir("sf0.01")))
+    plan = final_plan(find_alternatives(spark, data_dir("sf0.01")))
     assert "TakeOrderedAndProject(limit=10" in plan
 
 
@@ -61,14 +91,14 @@ def test_per_group_top_k_uses_a_group_limit(spark, data_root):
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_root):
-    plan = final_plan(alternatives.find_alternatives(spark, data_dir("sf0.01")))
+    plan = final_plan(find_alternatives(spark, data_dir("sf0.01")))
     assert "EqualTo(date,2017-04-15)" in plan and "EqualTo(id,880451)" in plan
-    plan = final_plan(keywords.listing_keywords(spark, data_dir("sf0.01")))
+    plan = final_plan(listing_keywords(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<description:string>" in plan
 
 
 def test_labelling_does_not_shuffle_listings(spark, data_root):
-    df = neighbourhoods.assign_neighborhoods(spark, data_dir("sf0.01"))
+    df = assign_neighborhoods(spark, data_dir("sf0.01"))
     plan = final_plan(df)
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     probe_side = plan.split("BroadcastHashJoin")[1].split("BroadcastQueryStage")[0]
@@ -76,8 +106,17 @@ def test_labelling_does_not_shuffle_listings(spark, data_root):
 
 
 def test_corpus_is_cut_to_the_selected_terms_before_shuffling(spark, data_root):
-    plan = final_plan(keywords.listing_keywords(spark, data_dir("sf0.01")))
+    plan = final_plan(listing_keywords(spark, data_dir("sf0.01")))
     semi = plan.index("LeftSemi")
     assert "BroadcastHashJoin" in plan[semi - 60:semi]
     between = plan[plan.rindex("Exchange hashpartitioning(term", 0, semi):semi]
     assert "partial_count" in between
+
+
+@pytest.mark.parametrize("job", [
+    listings.host_listing_counts, listings.area_price_stats, listings.approx_price_quantiles_by_area,
+    listings.area_listing_density, listings.duplicate_listing_rows, calendar.calendar_price_by_date,
+    calendar.area_availability_by_date, alternatives.all_alternatives,
+], ids=lambda j: j.__name__)
+def test_descriptions_are_not_read_where_unused(spark, data_root, job):
+    assert "description" not in final_plan(job(spark, data_dir("sf0.001")))

@@ -6,6 +6,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from lodgelens.plans.alternatives import ANCHOR_MAP_HEADER, CANDIDATE_MAP_HEADER, anchor_map_table, candidate_map_table
+from lodgelens.plans.keywords import listing_keywords
 from lodgelens.sources import schemas, text_files
 from lodgelens.sources.sinks import write_table_tsv
 from oracle import data_dir
@@ -74,3 +76,35 @@ def test_schemas_match_the_tables(spark, data_root):
     for name, schema in schemas.SCHEMAS.items():
         actual = spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").schema
         assert [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in schema.fields]
+
+
+def test_keywords_from_raw_files_with_many_columns(spark, scratch):
+    """An invented export of 82 columns, most of them unknown, becomes tables that the jobs can read."""
+    header = [f"extra_{i}" for i in range(82)]
+    header[19], header[43], header[65], header[81] = "description", "id", "price", "room_type"
+    lines = []
+    for key, text in (("7", "sunny loft loft"), ("8", "dark sunny cellar")):
+        fields = ["-"] * 82
+        fields[19], fields[43], fields[65], fields[81] = text, key, "$50.00", "Private room"
+        lines.append(fields)
+    with open(f"{scratch}/listings.tsv", "w") as f:
+        f.writelines("\t".join(x) + "\n" for x in [header, *lines])
+    with open(f"{scratch}/calendar.tsv", "w") as f:
+        f.write("listing_id\tdate\tavailable\tprice\n7\t2017-01-01\tt\t$50.00\n")
+    with open(f"{scratch}/areas.geojson", "w") as f:
+        json.dump({"type": "FeatureCollection", "features": []}, f)
+    text_files.import_text_files(spark, f"{scratch}/tables", f"{scratch}/listings.tsv", f"{scratch}/calendar.tsv", f"{scratch}/areas.geojson")
+    found = listing_keywords(spark, f"{scratch}/tables", "7", output=f"{scratch}/ranked")
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(1, "loft", 2 / 3 * 2), (2, "sunny", 1 / 3)]
+    (part,) = glob.glob(f"{scratch}/ranked/part-*")
+    with open(part) as f:
+        assert [x.split(",")[0] for x in f] == ["loft", "sunny"]
+
+
+def test_map_layers_have_their_headers(spark, data_root, scratch):
+    folder = data_dir("sf0.01")
+    candidate_map_table(spark, folder, output=f"{scratch}/candidates")
+    anchor_map_table(spark, folder, output=f"{scratch}/anchor")
+    for name, header in (("candidates", CANDIDATE_MAP_HEADER), ("anchor", ANCHOR_MAP_HEADER)):
+        with open(sorted(glob.glob(f"{scratch}/{name}/part-*"))[0]) as f:
+            assert f.readline().rstrip("\n").split("\t") == header

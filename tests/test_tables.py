@@ -169,3 +169,48 @@ def test_area_density_counts_contained_current_listings(spark, data_root):
     assert dens.count() == 201
     assert dens.where("area_km2 < 0 OR listings < 0").count() == 0
     assert dens.where("area_km2 > 0").count() > 150
+
+
+CALENDAR = "listing_id string, date string, available string, price string, minimum_nights int, maximum_nights int"
+
+
+def _feed(spark, *rows):
+    """Events made up for the test: id, listing, time of day, flag, price."""
+    named = [(i, l, "2017-01-01", a, p, 1, "web", t, t) for i, l, t, a, p in rows]
+    schema = ("event_id bigint, listing_id string, date string, available string, price string, minimum_nights int, "
+              "source string, event_time string, received_at string")
+    times = {c: F.to_timestamp(c) for c in ("event_time", "received_at")}
+    return spark.createDataFrame(named, schema).withColumns(times)
+
+
+def test_merging_in_any_order_or_twice_gives_one_calendar(spark, scratch):
+    old, new = (1, "a", "2017-01-01 08:00:00", "t", "$10.00"), (2, "a", "2017-01-01 09:00:00", None, "$1,200.00")
+    calendar_rows = [("a", "2017-01-01", "t", "$5.00", 2, 30), ("b", "2017-01-01", "x", "", 3, 60)]
+    expected = [("a", "2017-01-01", False, 1200.0, 1, 30, "event"), ("b", "2017-01-01", None, None, 3, 60, "calendar")]
+    for name, batches in {"forward": [[old], [new], [new]], "backward": [[new], [old]], "at_once": [[old, new, old]]}.items():
+        previous = None
+        for i, batch in enumerate(batches):
+            folder, version = f"{scratch}/{name}/in{i}", f"{scratch}/{name}/v{i}"
+            spark.createDataFrame(calendar_rows, CALENDAR).write.parquet(f"{folder}/calendar.parquet")
+            _feed(spark, *batch).write.parquet(f"{folder}/availability_events.parquet")
+            merged = events.calendar_with_events(spark, folder, version, previous)
+            previous = version
+        assert sorted(map(tuple, merged.collect())) == expected
+
+
+def test_jobs_write_what_they_return(spark, data_root, scratch):
+    folder = data_dir("odd")
+    good = listings.ingest_listings(spark, folder, f"{scratch}/listings", f"{scratch}/bad_listings")
+    assert spark.read.parquet(f"{scratch}/listings").count() == good.count()
+    distinct = spark.read.parquet(f"{folder}/listings.parquet").select("id", "scrape_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/bad_listings").count() == distinct - good.count()
+    days = calendar.ingest_calendar(spark, folder, f"{scratch}/calendar", f"{scratch}/bad_days")
+    assert spark.read.parquet(f"{scratch}/calendar").count() == days.count()
+    assert spark.read.parquet(f"{scratch}/bad_days").where("size(reasons) = 0").count() == 0
+
+
+def test_an_existing_output_is_left_alone(spark, data_root, scratch):
+    spark.range(3).write.parquet(f"{scratch}/taken")
+    with pytest.raises(Exception, match="already exists"):
+        listings.ingest_listings(spark, data_dir("sf0.001"), f"{scratch}/taken")
+    assert spark.read.parquet(f"{scratch}/taken").count() == 3
