@@ -1,5 +1,6 @@
 """Pair jobs checked against brute force over the same rows."""
 
+import itertools
 import math
 
 import pytest
@@ -217,3 +218,16 @@ def test_cells_meet_beyond_the_poles(spark):
     home = proximity.with_home_cell(points, 0.1).select("_cy", "_cx").collect()
     reach = proximity.with_reach_cells(points.limit(1), 0.1).select("_cy", "_cx").collect()
     assert all(x in reach for x in home)
+
+
+def test_equal_word_sets_are_paired_once(spark):
+    """Made-up sets: one that forty ids share in any word order, one close to it, one apart and an empty one."""
+    shared = [f"w{i}" for i in range(10)]
+    rows = [(f"{i:02}", shared[i % 10:] + shared[:i % 10]) for i in range(40)]
+    rows += [("00a", [*shared, "extra"]), ("zz", ["other"]), ("zy", [])]
+    found = [tuple(r) for r in similar_pairs(spark.createDataFrame(rows, "id string, words array<string>"), 0.8).collect()]
+    expected = {}
+    for (a, x), (b, y) in itertools.combinations(sorted(rows), 2):
+        if x and y and len({*x} & {*y}) >= 0.8 * len({*x} | {*y}):
+            expected[a, b] = len({*x} & {*y}) / len({*x} | {*y})
+    assert len(found) == len(expected) and {(a, b): j for a, b, j in found} == expected

@@ -83,3 +83,24 @@ def test_ingest_keeps_late_events_of_later_runs(spark, data_root, scratch, newes
         pq.write_table(rows.slice(i * size, size), f"{landing}/{i}.parquet")
         events = feed.ingest_availability_events(spark, f"{scratch}/in", table)
     assert events.count() == events.select("event_id").distinct().count() == len(rows.column("event_id").unique())
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (feed.events_per_hour_stream, feed.EVENTS_PER_HOUR_STREAM_SQL),
+        (labelled.area_availability_stream, labelled.AREA_AVAILABILITY_STREAM_SQL),
+        (labelled.live_alternatives_stream, labelled.LIVE_ALTERNATIVES_STREAM_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_stateful_streams_go_on_after_a_stop(spark, data_root, scratch, job, sql):
+    src = data_dir("sf0.001")
+    files = _land(src, scratch, "availability_events", 3)
+    for name in ("listings", "calendar", "neighbourhoods"):
+        shutil.copy(f"{src}/{name}.parquet", f"{scratch}/{name}.parquet")
+    for upto in (1, 3):
+        _release(files[:upto], scratch, "availability_events")
+        feed.ingest_availability_events(spark, scratch, f"{scratch}/events")
+        result = job(spark, scratch, events_table=f"{scratch}/events", root=f"{scratch}/state")
+    assert_same(result, sql, src)
