@@ -160,19 +160,21 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     classes = connected_components(links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))), links)
     lists = lists.join(classes.withColumnRenamed("id", "key"), "key", "left").withColumn("class", F.coalesce("component", "key")).drop("component", "leader")
     mixed = lists.groupBy("shingle").agg(F.min("class").alias("main"), F.max("class").alias("last")).where("main <> last").drop("last")
-    lists = keep(lists.join(mixed, "shingle"))
+    lists = keep(lists.join(mixed, "shingle"))  # `main` is the list's smallest class, which no other needs to look up
 
     # A class's sets in a list are a block, skipped as a whole where no size and position in it allows a link.
+    # Sets always look up the blocks of smaller classes, so that all shingles two sets share count for the same of them.
     blocks = lists.groupBy("shingle", "class").agg(
-        F.first("main").alias("main"), F.min("n").alias("fewest"), F.max("n").alias("most"), F.min("position").alias("from"), F.max("position").alias("to"))
+        F.min("n").alias("fewest"), F.max("n").alias("most"), F.min("position").alias("from"), F.max("position").alias("to"))
     a, b = lists.where("class <> main").alias("a"), blocks.alias("b")
     n, i = F.col("a.n"), F.col("a.position")
     reach = F.least(i, F.col("b.to")) + F.least(n - i, F.col("b.most") - F.col("b.from"))  # shingles that both can share, given this one
     fits = (F.col("b.most") >= _least(n)) & (n >= _least(F.col("b.fewest"))) & (reach >= _shared(n, F.greatest(F.col("b.fewest"), _least(n))))
-    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ((F.col("a.class") < F.col("b.class")) | (F.col("b.class") == F.col("b.main"))) & (F.col("a.class") != F.col("b.class")) & fits)
+    near = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") > F.col("b.class")) & fits)
     near = near.groupBy(F.col("a.key").alias("one"), F.col("a.n").alias("n"), F.col("b.class").alias("class")).agg(F.count("*").alias("common"), F.min("b.fewest").alias("fewest"), F.max("b.most").alias("most"))
     ends = [F.greatest("fewest", _least(F.col("n"))), F.least(F.col("most"), F.floor(5 * F.col("n") / 4))]
-    near = near.where(_enough(F.col("common"), F.col("n"), ends[0]) | _enough(F.col("common"), F.col("n"), ends[1]))
+    # Rounding can ask one shingle more of the greatest size than of one below it.
+    near = near.where(_enough(F.col("common"), F.col("n"), ends[0]) | _enough(F.col("common") + 1, F.col("n"), ends[1]))
 
     members = lists.select("class", F.col("key").alias("other"), F.col("n").alias("m")).distinct()
     pairs = near.join(members, "class").where(_enough(F.col("common"), F.col("n"), F.col("m")))

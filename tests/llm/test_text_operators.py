@@ -88,6 +88,26 @@ def test_near_duplicates_match_all_pairs(documents, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_among_many_similar_classes(spark):
+    pick, made = random.Random(8), []
+    for base in range(12):
+        words = prose(base, 70).split()
+        for _ in range(40):
+            own = list(words)
+            for _ in range(pick.randrange(1, 5)):
+                own[pick.randrange(len(own))] = f"v{pick.randrange(6)}"
+            made.append(own[pick.randrange(4) : len(own) - pick.randrange(4)])
+    pick.shuffle(made)
+    sets = [{tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in made]
+    component = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if x == high else x for x in component]
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(made)], "doc_id bigint, text string")
+    assert [x.component_id for _, x in sorted(by_id(near_duplicates.near_duplicates(frame)).items())] == component
+
+
 def test_repetition_counts(documents):
     for i, x in by_id(repetition.repetition(documents)).items():
         text = rows()[i][1] or ""
