@@ -150,6 +150,15 @@ def ngrams(words: Words, n: int, among: np.ndarray | None = None) -> tuple[np.nd
     return at, mix(total)
 
 
+def combine(hashes: np.ndarray, n: int, step: int) -> np.ndarray:
+    """Hash of every n items that lie `step` apart, at the place of the first."""
+    size = max(0, len(hashes) - (n - 1) * step)
+    total = np.zeros(size, np.uint64)
+    for k in range(n):
+        total = total * np.uint64(_BASE) + hashes[k * step : k * step + size]
+    return mix(total)
+
+
 def repeats(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which items equal an earlier item of the same text, and which equal any other."""
     key = mix(hashes + text.astype(np.uint64) * np.uint64(_BASE_INVERSE))

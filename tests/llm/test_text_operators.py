@@ -173,6 +173,28 @@ def test_repeated_passages_go(spark):
     assert len(found[1].text) < 0.5 * len(made[1][1]) and found[1].text.startswith(prose(1, 9))
 
 
+def test_repeated_passages_of_any_form_match_a_scan(spark):
+    span, parts = repeated_passages.SPAN, [prose(200 + i, n) for i, n in enumerate((50, 51, 64, 130, 49))]
+    wrapped = ["\n".join(" ".join(prose(210, 130).split()[k::n]) for k in range(n)) for n in range(1, 6)]
+    chinese = "".join(chr(0x4E00 + random.Random(4).randrange(3000) + i) for i in range(80))
+    passages = [*parts, *wrapped, chinese]
+    texts = [f"{prose(300 + i, 7)} {x} {prose(400 + i, 7)}" for i, x in enumerate([*passages, *passages])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    seen, found = {}, by_id(repeated_passages.remove_repeated(frame))
+    for i, text in enumerate(texts):
+        words = re.findall(r"[\u4e00-\u9fff]|[^\s\u4e00-\u9fff]+", text)
+        gone = set()
+        for k in range(len(words) - span + 1):
+            first = seen.setdefault(tuple(words[k : k + span]), (i, k))
+            if first[0] != i or first[1] + span <= k:
+                gone.update(range(k, k + span))
+        left = re.findall(r"[\u4e00-\u9fff]|[^\s\u4e00-\u9fff]+", found[i].text)
+        assert left == [x for k, x in enumerate(words) if k not in gone]
+        assert bool(gone) == (found[i].n_removed > 0) == (i >= len(passages) and i != len(passages) + 4)
+    again = by_id(repeated_passages.remove_repeated(spark.createDataFrame([(1, "again and over " * 90)], "doc_id bigint, text string")))[1]
+    assert span <= len(again.text.split()) <= 2 * span
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # People, numbers and passwords are made up for the test.
     text = "Mrs. Anna Berg (anna.berg@mail.example.com, +1 (212) 555-0147) paid with 4111 1111 1111 1111. password=hunter2hunter2"
