@@ -28,11 +28,22 @@ REMEMBERED = 1 << 19
 class PieceCounter(dict):
     """Pieces of a word by greedy longest match; 0 where the vocabulary can't spell it."""
 
-    def __init__(self, starts: Iterable[str], continuations: Iterable[str]) -> None:
-        """`starts` may begin a word, `continuations` may follow."""
+    def __init__(self, starts: Iterable[str], continuations: Iterable[str], by_bytes: bool = False) -> None:
+        """`starts` may begin a word, `continuations` may follow.
+
+        An empty start is a piece of its own, after which any continuation may
+        come. With `by_bytes`, letters without a piece count one for each byte.
+        """
         super().__init__()
+        self.by_bytes = by_bytes
         self.steps: list[dict[str, int]] = [{}, {}]  # of node 0 a word begins, of node 1 it goes on
-        ends = set()
+        starts, continuations = list(starts), list(continuations)
+        ends = {}
+        if by_bytes:
+            for letter in set().union(*starts, *continuations):
+                self.steps[1][letter] = len(self.steps)
+                ends[len(self.steps)] = len(letter.encode())
+                self.steps.append({})
         for root, words in enumerate((starts, continuations)):
             for word in filter(None, words):
                 node = root
@@ -41,16 +52,18 @@ class PieceCounter(dict):
                         self.steps[node][letter] = len(self.steps)
                         self.steps.append({})
                     node = self.steps[node][letter]
-                ends.add(node)
+                ends[node] = 1
         self.link: list[int | None] = [None] * len(self.steps)
         self.popped = [0] * len(self.steps)
+        if "" in starts:
+            self.link[0], self.popped[0] = 1, 1
         queue = deque([0, 1])
         while queue:
             parent = queue.popleft()
             for letter, node in self.steps[parent].items():
                 queue.append(node)
                 if node in ends:
-                    self.link[node], self.popped[node] = 1, 1
+                    self.link[node], self.popped[node] = 1, ends[node]
                     continue
                 back, popped = self.link[parent], self.popped[parent]
                 while back is not None and letter not in self.steps[back]:
@@ -62,11 +75,15 @@ class PieceCounter(dict):
         node, pieces = 0, 0
         for letter in word:
             while (onward := self.steps[node].get(letter)) is None:
+                if node == 1 and self.by_bytes:
+                    pieces += len(letter.encode())
+                    break
                 if self.link[node] is None:
                     return 0
                 pieces += self.popped[node]
                 node = self.link[node]
-            node = onward
+            else:
+                node = onward
         while node != 1:
             if self.link[node] is None:
                 return 0
@@ -81,16 +98,16 @@ class PieceCounter(dict):
         return found
 
 
-def read_pieces(path: str) -> tuple[list[str], list[str]]:
-    """Pieces that begin a word and pieces that continue one, from a sentencepiece model file."""
+def read_pieces(path: str) -> tuple[list[str], list[str], bool]:
+    """Pieces that begin a word, pieces that continue one, and whether bytes have pieces, from a sentencepiece model file."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return [x[1:] for x in pieces if x[0] == "▁"], [x for x in pieces if x[0] != "▁"]
+    return [x[1:] for x in pieces if x[0] == "▁"], [x for x in pieces if x[0] != "▁"], any(map(model.is_byte, range(model.get_piece_size())))
 
 
-def token_counts(documents: DataFrame, starts: list[str], continuations: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
+def token_counts(documents: DataFrame, starts: list[str], continuations: list[str], by_bytes: bool = False, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: the key, n_words, n_tokens and n_unknown.
 
     A word that the vocabulary can't spell is one token and counts as unknown.
@@ -98,7 +115,7 @@ def token_counts(documents: DataFrame, starts: list[str], continuations: list[st
     keys included; other columns are ignored. The vocabulary, a list of fixed
     size, goes to every executor.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((starts, continuations))
+    shared = documents.sparkSession.sparkContext.broadcast((starts, continuations, by_bytes))
     counters: list[PieceCounter] = []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

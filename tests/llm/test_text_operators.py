@@ -73,6 +73,15 @@ def test_token_counts_of_odd_rows(documents, nothing):
     assert token_counts.token_counts(nothing, [], []).count() == 0
 
 
+def test_words_without_a_start_of_their_own_count_as_the_model_does():
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, counter = sentencepiece.SentencePieceProcessor(model_file=path), token_counts.PieceCounter(*token_counts.read_pieces(path))
+    for word in ("今天天气很好我们去公园散步", "ñandú", "ça", "𝕏", "a𝕏b", "house"):
+        assert counter.count(word) == len(model.encode(word))
+
+
 def test_near_duplicates_match_all_pairs(documents, nothing):
     sets = {}
     for i, text, *_ in rows():
