@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.llm.common import keep, read
 from lodgelens.llm.words import Texts, map_texts, pieces, running
 
-#: Labelled texts that the likelihoods are fitted on, at most.
-TRAINING_ROWS = 4_000
+#: Labelled texts of each language that the likelihoods are fitted on, at most.
+TRAINING_ROWS = 1_000
 #: Cells that letter triples are counted in.
 CELLS = 1 << 15
 #: Triples that a text's evidence counts as, at most; those of a text depend on each other.
@@ -128,13 +128,20 @@ def identify(rows: DataFrame, labelled: DataFrame) -> DataFrame:
     return found.select("key", "language", "confidence", "text_language", ((F.col("letters") > 0) & (F.col("confidence") >= SURE)).alias("accepted"))
 
 
+def training_sample(rows: DataFrame) -> DataFrame:
+    """Language and text of TRAINING_ROWS rows (key, language, text) of each language, chosen by a hash of their keys."""
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("key"), "key"))
+    labelled = rows.where("language is not null and text is not null")
+    chosen = labelled.select("language", "key").withColumn("rank", rank).where(F.col("rank") <= TRAINING_ROWS)
+    return labelled.join(F.broadcast(chosen.select("language", "key").distinct()), ["language", "key"]).select("language", "text")
+
+
 def identify_documents(documents: DataFrame) -> DataFrame:
     """`identify` for documents: `lang` is what each declares, `source` is its host.
 
-    The likelihoods are fitted on TRAINING_ROWS documents, chosen by a hash of their ids.
+    The likelihoods are fitted on up to TRAINING_ROWS documents of every declared language.
     """
-    chosen = documents.where("lang is not null and text is not null").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
-    labelled = documents.join(F.broadcast(chosen.distinct()), "doc_id").select(F.col("lang").alias("language"), "text")
+    labelled = training_sample(documents.select(F.col("doc_id").alias("key"), F.col("lang").alias("language"), "text"))
     nothing = F.lit(None).cast("string")
     return identify(documents.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("declared"), nothing.alias("suffix"), F.col("source").alias("host")), labelled)
 
@@ -156,6 +163,5 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     declared = F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-zA-Z]+)", 1))
     plain = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
     rows = pages.select(F.col("page_id").alias("key"), plain.alias("text"), _filled(declared).alias("declared"), _filled(F.regexp_extract(host, r"\.([^.]+)$", 1)).alias("suffix"), _filled(host).alias("host"))
-    chosen = rows.where("declared is not null").select("key").orderBy(F.xxhash64("key")).limit(TRAINING_ROWS)
-    labelled = rows.join(F.broadcast(chosen.distinct()), "key").select(F.col("declared").alias("language"), "text")
+    labelled = training_sample(rows.select("key", F.col("declared").alias("language"), "text"))
     return identify(rows, labelled).withColumnRenamed("key", "page_id")

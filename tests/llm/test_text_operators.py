@@ -248,3 +248,11 @@ def test_languages(spark, nothing):
     assert all(found[i].language == ["en", "de"][i % 2] and found[i].accepted for i in range(200))
     assert not found[900].accepted and not found[901].accepted
     assert languages.identify_documents(nothing).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    common, rare = "the house and this thing with that other", "talo ja tuo asia sekä muu jokin kissa"
+    pick = random.Random(6)
+    made = [(i, " ".join(pick.choices((rare if i in (5, 6) else common).split(), k=20)), "fi" if i in (5, 6) else "en", None, "", "") for i in range(12_000)]
+    found = {x.key: x for x in languages.identify_documents(spark.createDataFrame(made, SCHEMA)).where("key < 10").collect()}
+    assert [found[i].language for i in range(10)] == ["fi" if i in (5, 6) else "en" for i in range(10)]
