@@ -27,7 +27,7 @@ _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Го
 _MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 _TITLE = re.compile(rf"\b({'|'.join([*_FEMALE, *_MALE, 'Dr', 'Prof'])})\b\.? +(?=[^\W\d_a-zà-ÿ])")
 _NAMES = re.compile(r"([^\W\d_][^\W\d_]+(?:[-'][^\W\d_]+)*)(?: ([^\W\d_][^\W\d_]+(?:[-'][^\W\d_]+)*))?")
-#: Kind, a character without which the pattern can't match, and the pattern; its last group is the entity.
+#: Kind, characters of which the pattern needs one, if any, and the pattern; its first group is the entity.
 _PATTERNS = (
     ("email", "@", re.compile(r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
     ("secret", "=", re.compile(r"(?i)\b(?:password|passwd|pwd|token|secret|api_?key|access_?key)\b\s*=\s*[\"']?([^\s\"']{8,})")),
@@ -36,6 +36,10 @@ _PATTERNS = (
     ("card", "", re.compile(r"(?<![\d.-])(\d{4}([ -]?)\d{4}\2\d{4}\2\d{1,7})(?![\d-])")),
     ("address", ".", re.compile(r"(?<![\d.])(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})(?!\.?\d)")),
     ("number", "-", re.compile(r"(?<![\d-])(\d{3}-\d{2}-\d{4})(?![\d-])")),
+    # Without a country code: (212) 555-0147, 212-555-0147, 1-212-555-0147; (020) 7946 0958, 0171/1234567; 01 23 45 67 89.
+    ("phone", "0123456789", re.compile(
+        r"(?<![\w.+/-])((?:1[ .-])?(?:\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}([ .-])\d{3}\2\d{4})"
+        r"|(?:\(0\d{1,4}\)[ -]?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,5}|0\d([ .-])\d\d(?:\3\d\d){3})(?![\w-]|\.\d)", re.ASCII)),
 )
 _SCRIPTS = (("abcdefghijklmnopqrstuvwxyz", "bdfgklmnprstvz", "aeiou"), ("абвгдежзийклмнопрстуфхцчшщъыьэюя", "бвгдклмнпрстз", "аеиоу"), ("αβγδεζηθικλμνξοπρστυφχψω", "βγδκλμνπρστ", "αειου"))
 
@@ -49,7 +53,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             found.append((start, end, kind, text[start:end]))
 
     for kind, needed, pattern in _PATTERNS:
-        if needed in text:
+        if not needed or any(x in text for x in needed):
             for match in pattern.finditer(text):
                 add(*match.span(1), kind)
     for title in _TITLE.finditer(text):
@@ -89,7 +93,7 @@ def surrogate(kind: str, value: str, secret: bytes, draw: int = 0) -> str:
     if kind == "address":
         return ".".join(str(int(pick("12")) * 100 + int(pick("01234")) * 10 + int(pick("0123456789"))) for _ in range(4)) + longer
     if kind == "phone":
-        code = re.match(r"\+\d{1,3}", value)[0]
+        code = re.match(r"(?:\+\d{1,3})?", value)[0]
         return code + "".join(like(x) if x.isdigit() else x for x in value[len(code) :]) + longer
     if kind == "email":
         name, _, domain = value.partition("@")
@@ -133,7 +137,8 @@ def replace_entities(documents: DataFrame, secret: bytes, key: str = "doc_id", t
     E-mail, network and phone numbers, card and identity numbers, passwords and
     keys, and names after a title are replaced. Values that differ only in case
     are the same. Null texts stay null. Rows that share a key each keep their own
-    text. Other columns are ignored.
+    text. Phone numbers need a country code, or the grouping of a national form.
+    Other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

@@ -218,6 +218,18 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len({x.surrogate for x in drawn}) == len(drawn) == 56
 
 
+def test_phone_numbers_without_country_code(spark):
+    # The numbers are made up for the test.
+    numbers = ["(212) 555-0147", "212-555-0147", "212.555.0147", "1-212-555-0147", "(020) 7946 0958", "0171/1234567", "01 23 45 67 89"]
+    others = ["2024-01-15", "01-02-2024 12:30", "10.20.30", "1234567", "3.141.5926"]
+    made = spark.createDataFrame([(i, f"Call {x}, or not") for i, x in enumerate([*numbers, *others])], "doc_id bigint, text string")
+    found = by_id(surrogates.replace_entities(made, b"secret"))
+    for i, x in enumerate(numbers):
+        assert found[i].n_entities == 1 and x not in found[i].text
+        assert re.sub(r"\d", "0", found[i].text) == re.sub(r"\d", "0", f"Call {x}, or not")
+    assert all(found[i + len(numbers)].text == f"Call {x}, or not" for i, x in enumerate(others))
+
+
 def edits(word):
     letters = "abcdefghijklmnopqrstuvwxyz"
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
