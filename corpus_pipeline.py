@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.common import read
+from lodgelens.llm.common import keep, read
 from lodgelens.llm.languages import identify_documents
 from lodgelens.llm.mixing import mix_sources
 from lodgelens.llm.near_duplicates import near_duplicates
@@ -41,9 +41,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the source weights ask for, which may be never."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """Each document as often as the source weights ask for, which may be never. Rows without an id or with the same one count each."""
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = mix_sources(rows, carried=("_row",)).where("copies > 0").select("_row", F.col("copies").cast("int").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     return repeated.select(docs.columns)
 
 

@@ -83,17 +83,17 @@ def _one_more_or_less(cells: DataFrame, most: float) -> DataFrame:
 
 def mix_sources(
     documents: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-    weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
+    weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many copies of each document the mix takes.
 
-    Returns the key, source, size (words), source_size, target, rate and
-    copies. A null source is a source, the last in order. Documents without
+    Returns the key, source, size (words), source_size, target, rate, copies
+    and the columns `carried`, which also tell rows with one key apart. A null source is a source, the last in order. Documents without
     words are never taken and cost nothing. Every input row gives one row; rows
     that repeat each other count each. An empty table gives an empty one. Other
     columns are ignored. The result doesn't depend on the order of the rows.
     """
-    sized = keep(documents.select(F.col(key).alias("key"), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    sized = keep(documents.select(F.col(key).alias("key"), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carried))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
     targets = keep(source_targets(sources, weights, share, most))
 
@@ -117,10 +117,10 @@ def mix_sources(
     counted = placed.where("size > 0").groupBy("name", "size", "part").agg(F.count("*").alias("here")).join(numbers.select("name", "number"), "name")
     by_part = Window.partitionBy("number", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     counted = counted.withColumn("before", F.coalesce(F.sum("here").over(by_part), F.lit(0))).join(cells, ["number", "size"]).drop("number")
-    rank = F.row_number().over(Window.partitionBy("name", "size", "part").orderBy("hash", "key"))
+    rank = F.row_number().over(Window.partitionBy("name", "size", "part").orderBy("hash", "key", *carried))
     ranked = placed.withColumn("rank", rank).join(counted, ["name", "size", "part"], "left").join(numbers.drop("number"), "name")
     copies = F.floor(F.col("wanted") / F.col("n")) + (F.col("before") + F.col("rank") <= F.col("wanted") % F.col("n")).cast("long")
-    return ranked.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"), F.coalesce(copies, F.lit(0)).alias("copies"))
+    return ranked.select(F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", F.coalesce("rate", F.lit(0.0)).alias("rate"), F.coalesce(copies, F.lit(0)).alias("copies"), *carried)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

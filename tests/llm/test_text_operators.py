@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from lodgelens.llm import languages, mixing, near_duplicates, phrases, repeated_passages, repetition, surrogates, token_counts, token_store, toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string, key string"
@@ -268,3 +269,13 @@ def test_rare_languages_are_learned(spark):
     made = [(i, " ".join(pick.choices((rare if i in (5, 6) else common).split(), k=20)), "fi" if i in (5, 6) else "en", None, "", "") for i in range(12_000)]
     found = {x.key: x for x in languages.identify_documents(spark.createDataFrame(made, SCHEMA)).where("key < 10").collect()}
     assert [found[i].language for i in range(10)] == ["fi" if i in (5, 6) else "en" for i in range(10)]
+
+
+def test_mix_keeps_rows_without_an_id_or_with_the_same(spark):
+    made = spark.createDataFrame([([None, 1, i][i % 3], prose(i, i % 17 + 20), "en", ["a", "b"][i % 2], str(i), "") for i in range(600)], SCHEMA)
+    target = {x.source: x.target for x in mixing.mix_sources(made).collect()}
+    taken, ids = Counter(), Counter()
+    for x in corpus_pipeline.weighted_mix(spark, made, "").collect():
+        taken[x.source] += len(words_of(x.text))
+        ids[x.doc_id] += 1
+    assert all(taken[x] == pytest.approx(target[x], rel=0.01) for x in target) and ids[None] > 200 and ids[1] > 200
