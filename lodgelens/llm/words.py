@@ -89,6 +89,11 @@ class SpanHashes:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
 
+    def every(self, size: int) -> np.ndarray:
+        """Hashes of all spans of `size` bytes, in order; not comparable with those of `of`."""
+        count = max(0, len(self._sums) - size)
+        return mix((self._sums[size:] - self._sums[:count]) * self._down[:count])
+
 
 @dataclass
 class Words:
