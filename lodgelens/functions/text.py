@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that the tokenizer turns into a space before splitting.
-TOKEN_BREAK_CHARS = ',.!?:)(/"'
 TOKEN_BREAK_PATTERN = r'[,.!?:)(/"]'
 
 # A price once '$' and ',' are removed: optional sign, digits, optional fraction.

@@ -1,4 +1,4 @@
-"""Changes between successive rows of a key, without gathering a key in one task.
+"""Sums and changes along an order, without gathering all rows of a key, or of a table, in one task.
 
 A window partitioned by the key alone sorts all of a key's rows in one task,
 so a key holding a large share of the rows becomes one long straggler. Here
@@ -41,3 +41,19 @@ def successive_changes(df: DataFrame, keys: list[str], order: list[str], value:
         (F.sum("_changes") + F.sum("_across")).alias("changes"),
         F.max_by("_last", "_piece").alias("last_value"),
     )
+
+
+def sums_before(df: DataFrame, order: list[str], value: str, width: int = 100_000) -> DataFrame:
+    """``df`` with ``value`` replaced by its sum over all rows before, by ``order``.
+
+    The first column of ``order`` is a whole number. Rows are summed within
+    ranges of ``width`` of it, each range in one task, and only one total per
+    range is summed along the whole table.
+    """
+    ranged = df.withColumn("_range", F.floor(F.col(order[0]) / width))
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    return summed.join(totals, "_range").withColumn(value, F.col("_offset") + F.col("_within")).select(df.columns)

@@ -108,9 +108,20 @@ EDGE = T.StructType(
     ]
 )
 
+# The lines of a text file.
+LINES = T.StructType(
+    [
+        T.StructField("line_no", T.LongType(), False),
+        T.StructField("line", T.StringType(), False),
+    ]
+)
+
 SCHEMAS = {
     "listings": LISTINGS,
     "calendar": CALENDAR,
     "availability_events": AVAILABILITY_EVENTS,
     "neighbourhoods": NEIGHBOURHOODS,
+    "listing_lines": LINES,
+    "calendar_lines": LINES,
+    "area_lines": LINES,
 }

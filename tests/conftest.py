@@ -5,7 +5,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from lodgelens.session import local_session  # noqa: E402
+from lodgelens.session import local_session
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["listings", "calendar", "availability_events", "neighbourhoods"]
+TABLES = ["listings", "calendar", "availability_events", "neighbourhoods", "listing_lines", "calendar_lines", "area_lines"]
 
 
 def data_dir(scale: str) -> str:

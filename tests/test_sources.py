@@ -38,19 +38,15 @@ def test_geojson_rejects_a_plain_polygon(spark, scratch):
         text_files.read_geojson(spark, path).collect()
 
 
-def test_tsv_keeps_quotes_padding_and_empty_fields(spark, scratch):
-    # Invented calendar lines: a stray quote, padding, an empty field, a short row.
-    lines = ["listing_id\tdate\tavailable\tprice\tminimum_nights\tmaximum_nights",
-             '"7\t2017-01-01\tt\t$1,000.00\t2\t30',
-             " 8 \t2017-01-02\tf\t\t3\t",
-             "9\t2017-01-03"]
+def test_fields_are_cut_at_tabs_only(spark, scratch):
+    # Invented calendar lines: a stray quote, padding, an empty field, a fifth field, a short line.
+    lines = ["listing_id\tdate\tavailable\tprice", '"7\t2017-01-01\tt\t$1,000.00', " 8 \t\tf\t\t3", "9\t2017-01-03"]
     path = f"{scratch}/cal.tsv"
     with open(path, "w") as f:
         f.write("\n".join(lines) + "\n")
-    rows = text_files.read_calendar_tsv(spark, path).collect()
-    assert rows[0].listing_id == '"7' and rows[0].price == "$1,000.00" and rows[0].minimum_nights == 2
-    assert rows[1].listing_id == " 8 " and rows[1].price == "" and rows[1].maximum_nights is None
-    assert rows[2].available == "" and rows[2].minimum_nights is None
+    rows, short = text_files.records(text_files.text_lines(spark, path), text_files.CALENDAR_FIELDS, text_files.CALENDAR_WIDTH)
+    assert sorted(map(tuple, rows.collect())) == [(" 8 ", "", "f"), ('"7', "2017-01-01", "t")]
+    assert [x.line for x in short.collect()] == ["9\t2017-01-03"]
 
 
 def test_tsv_write_then_read_round_trip(spark, scratch):
@@ -59,7 +55,7 @@ def test_tsv_write_then_read_round_trip(spark, scratch):
     write_table_tsv(df.repartition(2), f"{scratch}/out")
     assert len(glob.glob(f"{scratch}/out/part-*")) >= 1
     schema = "id string, name string, grp string, nb string"
-    back = spark.read.options(**text_files.RAW_TSV_OPTIONS).schema(schema).csv(f"{scratch}/out").fillna("")
+    back = spark.read.options(sep="\t", header="true", quote="").schema(schema).csv(f"{scratch}/out").fillna("")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
@@ -81,7 +77,6 @@ def test_schemas_match_the_tables(spark, data_root):
 def test_keywords_from_raw_files_with_many_columns(spark, scratch):
     """An invented export of 82 columns, most of them unknown, becomes tables that the jobs can read."""
     header = [f"extra_{i}" for i in range(82)]
-    header[19], header[43], header[65], header[81] = "description", "id", "price", "room_type"
     lines = []
     for key, text in (("7", "sunny loft loft"), ("8", "dark sunny cellar")):
         fields = ["-"] * 82
