@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 import logging
 
 from lodgelens.operators import spatial
+from lodgelens.operators.current import current_listings
 from lodgelens.operators.keywords import (
     corpus_size,
     document_frequency as df_of_terms,
@@ -21,9 +22,11 @@ from lodgelens.operators.keywords import (
     term_counts,
     with_tokens,
 )
+from lodgelens.operators.similarity import nearest_texts
 from lodgelens.plans import defaults
 from lodgelens.plans.neighbourhoods import CONTAINMENT_SQL, label_listings, neighbourhood_index
-from lodgelens.session import work_dir
+from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL
+from lodgelens.session import checkpoint_root, work_dir
 from lodgelens.sources.schemas import LISTINGS
 from lodgelens.sources.sinks import stored, write_keywords
 from lodgelens.sources.tables import read_listings
@@ -150,6 +153,17 @@ def all_listing_keywords(spark: SparkSession, data_dir: str, k: int = defaults.K
     return keyed_keywords(docs, keyed, "listing_key", k)
 
 
+def similar_listings(spark: SparkSession, data_dir: str, k: int = 10, least: float = 0.1) -> DataFrame:
+    """The ``k`` other listings whose descriptions are most like each current listing's.
+
+    Words weigh what the keyword jobs score them within current listings.
+    Similarities below ``least`` say little and are left out.
+    """
+    checkpoint_root(spark)
+    current = current_listings(read_listings(spark, data_dir), "id", "description")
+    return nearest_texts(with_tokens(current).select("id", "tokens").checkpoint(), k, least)
+
+
 def _labelled_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_listings(spark, data_dir).select("id", "description", "price", "longitude", "latitude")
     return with_tokens(label_listings(listings, neighbourhood_index(spark, data_dir)))
@@ -401,3 +415,18 @@ scored AS (
 SELECT CAST(row_number() OVER (ORDER BY score DESC, term DESC) AS INTEGER) AS rank, term, score
 FROM scored ORDER BY score DESC, term DESC LIMIT 100
 """
+
+SIMILAR_LISTINGS_SQL = "WITH " + CURRENT_LISTINGS_SQL + f""",
+docs AS (SELECT id, {TOKENS_SQL} AS tokens FROM current),
+df AS (SELECT term, count(*) AS doc_freq FROM (SELECT unnest(list_distinct(tokens)) AS term FROM docs) GROUP BY term),
+counts AS (SELECT id, term, count(*) AS n, any_value(total) AS total
+           FROM (SELECT id, len(tokens) AS total, unnest(tokens) AS term FROM docs) GROUP BY id, term),
+weights AS (SELECT id, term, (CAST(n AS DOUBLE) / total) * (CAST((SELECT count(*) FROM docs) AS DOUBLE) / doc_freq) AS w
+            FROM counts JOIN df USING (term)),
+units AS (SELECT id, term, w / sqrt(sum(w * w) OVER (PARTITION BY id)) AS w FROM weights),
+pairs AS (SELECT a.id, b.id AS similar_id, sum(a.w * b.w) AS similarity
+          FROM units a JOIN units b ON a.term = b.term AND a.id <> b.id GROUP BY ALL),
+ranked AS (SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY round(similarity, 12) DESC, similar_id) AS INTEGER) AS rank,
+                  similar_id, similarity FROM pairs WHERE similarity >= 0.1)
+SELECT * FROM ranked WHERE rank <= 10
+"""
