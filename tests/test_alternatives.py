@@ -1,5 +1,7 @@
 """Alternatives: the hand-worked anchor case, monotonicity and DuckDB oracles."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +127,19 @@ def test_distance_label_rounds_half_up(spark):
     df = spark.createDataFrame([(1.005,), (1.5,), (2.0,), (0.333,), (0.125,)], "d double")
     got = [r.l for r in df.select(distance_label("d").alias("l")).collect()]
     assert got == ["1.0 km", "1.5 km", "2.0 km", "0.33 km", "0.13 km"]
+
+
+def test_common_amenities_by_bits(spark):
+    """Made-up lists with repeats, blanks and more kinds than there are bits."""
+    from lodgelens.functions.text import common_count
+    from lodgelens.operators.alternatives import common_by_bits, with_amenity_bits
+
+    pick = random.Random(1)
+    kinds = ["", " TV", "TV", *(f"a{i}" for i in range(90))]
+    lists = [[], [""], ["TV", "TV", "TV"], *([pick.choice(kinds) for _ in range(pick.randrange(40))] for _ in range(40))]
+    df = with_amenity_bits(spark.createDataFrame(list(enumerate(lists)), "id int, amenity_list array<string>"), 70)
+    a, b = df.alias("a"), df.select(F.struct("*").alias("b"))
+    pairs = a.join(b, F.col("a.id") != F.col("b.id"))
+    found = common_by_bits("a.amenity_bits", "a.other_amenities", "b.amenity_bits", "b.amenity_list", 70)
+    assert pairs.where(found != common_count(F.col("a.amenity_list"), F.col("b.amenity_list"))).count() == 0
+    assert pairs.where(found > 0).count() > 100
