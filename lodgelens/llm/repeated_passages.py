@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.llm.common import keep, read
+from lodgelens.llm.common import keep, read, split_by_keys
 from lodgelens.llm.words import Texts, Words, combine, find_words, mix, pieces
 
 #: Words that a repeated passage has at least; a multiple of 10.
@@ -158,7 +158,9 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("own", F.xxhash64("text", "key"))
     spans = _repeated(rows).groupBy("key", "own").agg(F.array_sort(F.collect_set(F.struct("at", "size"))).alias("spans")).withColumnsRenamed({"key": "_key", "own": "_own"})
-    found = rows.join(spans, rows["key"].eqNullSafe(spans["_key"]) & (rows["own"] == spans["_own"]), "left").select("key", "text", "spans")
+    spans = keep(spans)
+    some, rest = split_by_keys(rows, spans.select(F.col("_own").alias("own")), "own")
+    found = some.join(spans, some["key"].eqNullSafe(spans["_key"]) & (some["own"] == spans["_own"]), "left").select("key", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +181,7 @@ def remove_repeated(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     kind = rows.schema["key"].dataType.simpleString()
     changed = found.where("spans is not null").mapInArrow(cut, f"key {kind}, text string, n_removed bigint, n_bytes bigint")
-    same = found.where("spans is null").select("key", "text", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_bytes"))
+    same = found.where("spans is null").select("key", "text").union(rest.select("key", "text")).select("*", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_bytes"))
     return same.unionByName(changed).withColumnsRenamed({"key": key, "text": text})
 
 
