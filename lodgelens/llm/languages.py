@@ -136,14 +136,14 @@ def training_sample(rows: DataFrame) -> DataFrame:
     return labelled.join(F.broadcast(chosen.select("language", "key").distinct()), ["language", "key"]).select("language", "text")
 
 
-def identify_documents(documents: DataFrame) -> DataFrame:
+def identify_documents(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     """`identify` for documents: `lang` is what each declares, `source` is its host.
 
     The likelihoods are fitted on up to TRAINING_ROWS documents of every declared language.
     """
-    labelled = training_sample(documents.select(F.col("doc_id").alias("key"), F.col("lang").alias("language"), "text"))
+    labelled = training_sample(documents.select(F.col(key).alias("key"), F.col("lang").alias("language"), "text"))
     nothing = F.lit(None).cast("string")
-    return identify(documents.select(F.col("doc_id").alias("key"), "text", F.col("lang").alias("declared"), nothing.alias("suffix"), F.col("source").alias("host")), labelled)
+    return identify(documents.select(F.col(key).alias("key"), "text", F.col("lang").alias("declared"), nothing.alias("suffix"), F.col("source").alias("host")), labelled)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
