@@ -22,22 +22,31 @@ from lodgelens.llm.token_store import token_ids
 from lodgelens.session import work_dir
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each different row, and its column's name: ids may be null or repeat."""
+    name = next(x for x in (f"row_{i}" for i in range(len(docs.columns) + 1)) if x not in docs.columns)
+    return docs.withColumn(name, F.xxhash64(*docs.columns)), name
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language is certain; others, such as those without letters, go."""
-    rejected = identify_documents(docs).where("not accepted and key is not null").select(F.col("key").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents whose language is certain; others, such as those without letters, go. Each row is judged alone, whatever its id."""
+    rows, row = _numbered(docs)
+    rejected = identify_documents(rows, row).where("not accepted").select(F.col("key").alias(row)).distinct()
+    return rows.join(rejected, row, "left_anti").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near duplicates, the document with the smallest id. Rows that share an id are one document."""
-    others = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates. Rows that are equal in all columns are one document, which stays or goes as a whole."""
+    rows, row = _numbered(docs)
+    others = near_duplicates(rows, row).where(F.col(row) != F.col("component_id")).select(row).distinct()
+    return rows.join(others, row, "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaked = overlaps(docs, read(spark, data_dir, "benchmark")).where("n_hit > 0 and doc_id is not null").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of the benchmark. Each row is judged alone, whatever its id."""
+    rows, row = _numbered(docs)
+    leaked = overlaps(rows, read(spark, data_dir, "benchmark"), row).where("n_hit > 0").select(row).distinct()
+    return rows.join(leaked, row, "left_anti").select(docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
