@@ -19,6 +19,7 @@ from lodgelens.llm.mixing import mix_sources
 from lodgelens.llm.near_duplicates import near_duplicates
 from lodgelens.llm.phrases import overlaps
 from lodgelens.llm.token_store import token_ids
+from lodgelens.operators.joins import checked_broadcast
 from lodgelens.session import work_dir
 
 
@@ -36,8 +37,16 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates. Rows that are equal in all columns are one document, which stays or goes as a whole."""
+    """Of near duplicates, the document with the smallest id; those without an id of their own come after all others.
+
+    Rows that are equal in all columns are one document, which stays or goes as a whole.
+    """
     rows, row = _numbered(docs)
+    repeated = keep(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select(F.col("doc_id").alias("again")))
+    rows = rows.join(checked_broadcast(repeated), F.col("doc_id") == F.col("again"), "left")
+    # Near duplicates are compared with the first of their group, which is the likeliest to be the original.
+    late = F.col(row).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = rows.withColumn(row, F.when(F.col("again").isNull() & F.col("doc_id").isNotNull(), F.col("doc_id")).otherwise(late)).drop("again")
     others = near_duplicates(rows, row).where(F.col(row) != F.col("component_id")).select(row).distinct()
     return rows.join(others, row, "left_anti").select(docs.columns)
 
