@@ -1,4 +1,4 @@
-"""Market reports: income by area, amenities that listings lack, and the listed price behind each calendar change."""
+"""Market reports: income by area, prices of comparable listings, amenities that listings lack, and the listed price behind each calendar change."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from lodgelens.functions.dates import iso_day
 from lodgelens.functions.text import amenity_list, price_value
 from lodgelens.operators.current import current_listings
+from lodgelens.operators.nearest import nearest_of_kind
+from lodgelens.operators.proximity import valid_position
 from lodgelens.plans.calendar import distinct_calendar
 from lodgelens.plans.neighbourhoods import POINT_LABELS_SQL, label_listings, neighbourhood_index
-from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, amenities_sql, price_sql
+from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, amenities_sql, haversine_sql, price_sql
 from lodgelens.sources.tables import read_availability_events, read_calendar, read_listings
 
 AREA = ["neighbourhood", "neighbourhood_group"]
@@ -40,6 +42,28 @@ def area_income_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.withColumn("occupancy", F.col("taken_nights") / F.col("nights"))
 
 
+def comparable_prices(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per current listing: what the ``k`` nearest others of its room type charge.
+
+    typical_price is the median of their prices, price_ratio the listing's own
+    price as a multiple of it. Listings without a price above 0 are nobody's
+    comparables, but get their row too.
+    """
+    current = current_listings(read_listings(spark, data_dir), "id", "room_type", "price", "latitude", "longitude")
+    current = current.where(valid_position()).withColumn("price", price_value("price"))
+    # One more than k, as a listing can be among the nearest to its own position.
+    near = nearest_of_kind(current, current.where("price > 0"), k + 1, "room_type")
+    others = F.slice(F.filter("near", lambda x: x["id"] != F.col("id")), 1, k)
+    found = current.join(near, ["room_type", "latitude", "longitude"]).select("id", "price", others.alias("others"))
+    found = found.withColumns({"comparables": F.size("others"), "prices": F.array_sort("others.price")}).where("comparables > 0")
+    middle = [F.get("prices", F.floor((F.col("comparables") - x) / 2).cast("int")) for x in (1, 0)]
+    found = found.withColumn("typical_price", (middle[0] + middle[1]) / 2)
+    return found.select(
+        "id", "price", "comparables", F.array_max("others.distance_km").alias("reach_km"),
+        "typical_price", (F.col("price") / F.col("typical_price")).alias("price_ratio"),
+    )
+
+
 def missing_amenities(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` amenities that each listing lacks and most of its peers offer.
 
@@ -116,3 +140,16 @@ s AS (SELECT e.event_id, e.listing_id, e.date, e.event_time, l.scrape_id, {price
       QUALIFY row_number() OVER (PARTITION BY e.event_id ORDER BY l.last_scraped DESC, l.scrape_id DESC) = 1)
 SELECT *, event_price / nullif(listed_price, 0) AS price_ratio FROM s
 """
+
+COMPARABLE_PRICES_SQL = "WITH " + CURRENT_LISTINGS_SQL + f""",
+own AS (SELECT id, room_type, {price_sql('price')} AS price, latitude, longitude FROM current
+        WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT a.id, a.price, b.price AS other_price, b.id AS other,
+         {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
+  FROM own a JOIN own b ON a.room_type = b.room_type AND a.id <> b.id AND b.price > 0),
+near AS (SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY id ORDER BY distance_km, other) <= 20)
+SELECT id, any_value(price) AS price, CAST(count(*) AS INTEGER) AS comparables, max(distance_km) AS reach_km,
+       median(other_price) AS typical_price, any_value(price) / median(other_price) AS price_ratio
+FROM near GROUP BY id
+"""

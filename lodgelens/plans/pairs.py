@@ -1,5 +1,5 @@
-"""Listing-pair jobs: neighbours within a distance, building clusters and
-near-duplicate descriptions, all over current listings."""
+"""Listing-pair jobs: neighbours within a distance, building clusters,
+near-duplicate descriptions and the hosts they link, all over current listings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from lodgelens.functions.text import tokens
 from lodgelens.operators import proximity
 from lodgelens.operators.current import current_listings
 from lodgelens.operators.graph import connected_components
-from lodgelens.operators.similarity import similar_pairs
+from lodgelens.operators.similarity import similar_pairs, similar_sets
+from lodgelens.plans.keywords import TOKENS_SQL
 from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, haversine_sql
 from lodgelens.session import checkpoint_root
 from lodgelens.sources.tables import read_listings
@@ -70,6 +71,34 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str, threshold: f
     return similar_pairs(sets, threshold)
 
 
+def host_networks(spark: SparkSession, data_dir: str, threshold: float = 0.8, least_words: int = 20) -> DataFrame:
+    """Hosts who reuse each other's descriptions, chained into networks, with what they offer.
+
+    Two hosts are linked when descriptions of theirs, of at least
+    ``least_words`` distinct words each, have a Jaccard similarity of
+    ``threshold`` or more. Hosts with equally worded descriptions are linked to
+    the smallest of them, and only different word sets are compared, so that a
+    text that thousands of hosts share makes thousands of links, not millions.
+    """
+    checkpoint_root(spark)
+    current = current_listings(read_listings(spark, data_dir), "id", "host_id", "room_type", "description").checkpoint()
+    sets = current.select("host_id", F.array_sort(F.array_distinct(tokens("description"))).alias("words")).where(F.size("words") >= least_words)
+    # Hosts of a text meet by its hash: one of 128 bits, too long for two texts to share by chance.
+    sets = sets.select("host_id", F.md5(F.array_join("words", " ")).alias("text"), "words")
+    texts = sets.groupBy("text").agg(F.min("host_id").alias("host"), F.first("words").alias("words")).checkpoint()
+    same = sets.select("host_id", "text").distinct().join(texts.select("text", "host"), "text").select(F.col("host_id").alias("src"), F.col("host").alias("dst"))
+    alike = similar_sets(texts.select(F.struct("host", "text").alias("id"), "words"), threshold)
+    links = same.union(alike.select("id_a.host", "id_b.host")).where("src <> dst")
+
+    hosts = current.groupBy(F.col("host_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.col("room_type") == "Entire home/apt").alias("entire_homes")
+    )
+    networks = hosts.join(connected_components(hosts, links), "id").groupBy(F.col("component").alias("network_id")).agg(
+        F.count(F.lit(1)).alias("hosts"), F.sum("listings").alias("listings"), F.sum("entire_homes").alias("entire_homes")
+    )
+    return networks.where("hosts > 1").withColumn("share", F.col("listings") / F.lit(current.count()))
+
+
 NEARBY_LISTING_PAIRS_SQL = "WITH " + CURRENT_LISTINGS_SQL + f""",
 p AS (SELECT id, latitude, longitude FROM current WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 SELECT a.id AS id_a, b.id AS id_b, {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
@@ -88,3 +117,17 @@ reach(id, r) AS (
 comp AS (SELECT id, min(r) AS cluster_id FROM reach GROUP BY id)
 SELECT id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """
+
+HOST_NETWORKS_SQL = "WITH RECURSIVE " + CURRENT_LISTINGS_SQL[1:] + f""",
+sets AS (SELECT DISTINCT host_id, list_sort(list_distinct({TOKENS_SQL})) AS words FROM current),
+long_sets AS (SELECT * FROM sets WHERE len(words) >= 20),
+links AS (SELECT DISTINCT a.host_id AS src, b.host_id AS dst FROM long_sets a JOIN long_sets b
+          ON a.host_id <> b.host_id AND least(len(a.words), len(b.words)) >= 0.8 * greatest(len(a.words), len(b.words))
+          AND 1.8 * len(list_intersect(a.words, b.words)) >= 0.8 * (len(a.words) + len(b.words)) - 1e-9),
+reach(id, r) AS (SELECT src, src FROM links UNION SELECT reach.id, links.dst FROM reach JOIN links ON reach.r = links.src),
+network AS (SELECT id AS host_id, min(r) AS network_id FROM reach GROUP BY id)
+SELECT network_id, count(DISTINCT host_id) AS hosts, count(*) AS listings,
+       count(*) FILTER (room_type = 'Entire home/apt') AS entire_homes,
+       count(*) / (SELECT count(*) FROM current) AS share
+FROM network JOIN current USING (host_id) GROUP BY network_id
+"""

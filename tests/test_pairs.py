@@ -231,3 +231,21 @@ def test_equal_word_sets_are_paired_once(spark):
         if x and y and len({*x} & {*y}) >= 0.8 * len({*x} | {*y}):
             expected[a, b] = len({*x} & {*y}) / len({*x} | {*y})
     assert len(found) == len(expected) and {(a, b): j for a, b, j in found} == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_host_networks_match_duckdb(spark, scale):
+    folder = data_dir(scale)
+    assert assert_same(pairs.host_networks(spark, folder), pairs.HOST_NETWORKS_SQL, folder) > 0
+
+
+def test_hosts_are_linked_by_reused_descriptions(spark, scratch):
+    words = [f"word{i}" for i in range(40)]
+    texts = {  # made-up descriptions: 1, 2 and 3 form a chain; 4 is too short to count; 5 is unlike all others
+        1: words[:30], 2: words[3:33], 3: words[6:36], 4: words[:19], 5: words[:15] + [f"other{i}" for i in range(15)],
+    }
+    rows = [(f"{h}", h, "Entire home/apt" if h == 3 else "Private room", " ".join(x)) for h, x in texts.items()]
+    rows += [("1b", 1, "Entire home/apt", None), ("6", 6, "Private room", " ".join(texts[5][::-1]).upper()), ("7", 7, "Private room", " ".join(texts[4]))]
+    listings = spark.createDataFrame([(*x, "2017-01-01", 1) for x in rows], "id string, host_id long, room_type string, description string, last_scraped string, scrape_id long")
+    listings.withColumn("last_scraped", F.col("last_scraped").cast("timestamp")).write.parquet(f"{scratch}/listings.parquet")
+    assert sorted(map(tuple, pairs.host_networks(spark, scratch).collect())) == [(1, 3, 4, 2, 0.5), (5, 2, 2, 0, 0.25)]
