@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.llm.common import keep, read
-from lodgelens.llm.words import ALPHANUMERIC, find_words, pieces, ragged
+from lodgelens.llm.words import ALPHANUMERIC, combine, find_words, pieces, ragged, repeats
 
 #: Words in a phrase of a test item; shorter items are one phrase.
 WINDOW = 10
 #: Words of test items that one pass over the index looks up.
 BLOCK_WORDS = 1_000_000
+#: Positions compared at a time, unless a single word of a segment has more.
+POSITIONS = 1 << 20
 _SHIFT = np.uint64(32)
 
 
@@ -64,7 +67,7 @@ class Phrases:
 
     @classmethod
     def of(cls, texts: list[str | None], window: int) -> Phrases:
-        """Every run of `window` words of each text, or all its words if they are fewer."""
+        """Every different run of `window` words of each text, or all its words if they are fewer."""
         terms, sizes, items, before = [], [], [], 0
         for piece in pieces(pa.array(texts, pa.string())):
             words = find_words(piece.lower(), ALPHANUMERIC)
@@ -72,6 +75,10 @@ class Phrases:
             at = ragged(words.firsts[:-1], counts)
             item = np.repeat(np.arange(len(piece)), counts)
             size = np.minimum(words.counts, window)[item]
+            if len(at):
+                padded = np.append(words.hashes, np.zeros(window - 1, np.uint64))
+                new = ~repeats(item, combine(padded, window, 1)[at])[0]
+                at, item, size = at[new], item[new], size[new]
             columns = np.minimum(at[:, None] + np.arange(window), max(0, len(words.hashes) - 1))
             terms.append(words.hashes[columns] if len(at) else np.zeros((0, window), np.uint64))
             sizes.append(size)
@@ -111,14 +118,25 @@ class Segment:
         term, used, phrase = term[known], used[known], np.flatnonzero(known)
         count = np.where(used, self.starts[term + 1] - self.starts[term], np.iinfo(np.int64).max)
         rarest_first = np.argsort(count, axis=1, kind="stable")
+        # Phrases are taken in lots, so that common words don't fill the memory.
+        lot = np.cumsum(count[np.arange(len(phrase)), rarest_first[:, 0]]) // POSITIONS
+        found = [
+            self._find(phrase[a:b], phrases.sizes[phrase[a:b]], term[a:b], used[a:b], rarest_first[a:b], reach)
+            for a, b in pairwise([*np.flatnonzero(np.diff(lot, prepend=-1)), len(phrase)])
+        ]
+        return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (none, none, none.astype(bool))
+
+    def _find(self, phrase: np.ndarray, size: np.ndarray, term: np.ndarray, used: np.ndarray, rarest_first: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As `find`, for phrases of which all words are in the segment."""
         row = np.arange(len(phrase))
         lead = rarest_first[:, 0]
-        listed = count[row, lead]
-        position = self.positions[ragged(self.starts[term[row, lead]], listed)].astype(np.int64)
+        own = term[row, lead]
+        listed = self.starts[own + 1] - self.starts[own]
+        position = self.positions[ragged(self.starts[own], listed)].astype(np.int64)
         row = np.repeat(row, listed)
         exact = np.ones(len(row), bool)
         text = np.searchsorted(self.firsts, position, "right") - 1
-        for k in range(1, phrases.terms.shape[1]):
+        for k in range(1, term.shape[1]):
             place = rarest_first[row, k]
             needed = used[row, place]
             shifted = position + place - lead[row]
@@ -129,7 +147,7 @@ class Segment:
             stays = exact | near
             row, position, exact, text = row[stays], position[stays], exact[stays], text[stays]
         start = position - lead[row]
-        last = start + phrases.sizes[phrase[row]] - 1
+        last = start + size[row] - 1
         exact &= (start >= self.firsts[text]) & (last < self.firsts[text + 1])
         return phrase[row], np.where(exact, start, position), exact
 
@@ -143,7 +161,7 @@ def find_phrases(index: DataFrame, items: list[tuple], window: int = WINDOW, rea
     order), one row for every indexed text.
     """
     phrases = index.sparkSession.sparkContext.broadcast(Phrases.of([x[1] for x in items], window))
-    names = pa.array([str(x[0]) for x in items], pa.string())
+    names = pa.array([None if x[0] is None else str(x[0]) for x in items], pa.string())
     match = pa.struct([("item", pa.string()), ("first", pa.int64()), ("last", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +215,11 @@ def overlaps(documents: DataFrame, items: DataFrame, key: str = "doc_id", text:
     `items` (ids, as text, of items of which a phrase occurs, sorted) and `near`
     (ids of items that come close). Every document gives a row, repeated keys
     included. Null and empty texts share nothing, and neither do items without
-    words; items that repeat an id count once. Items without an id are left
-    out. Other columns are ignored. The items are looked up in blocks.
+    words; items that repeat an id count once. The words of items without an id
+    are hit, but `items` and `near` can't name them. Other columns are ignored. The items are looked up in blocks.
     """
     index = build_index(documents, key, text)
-    blocks = [find_phrases(index, block, window) for block in _blocks(items.where(F.col(item).isNotNull()).select(item, item_text))]
+    blocks = [find_phrases(index, block, window) for block in _blocks(items.select(item, item_text))]
     found = blocks[0]
     if len(blocks) > 1:
         for block in blocks[1:]:
@@ -214,7 +232,7 @@ def overlaps(documents: DataFrame, items: DataFrame, key: str = "doc_id", text:
         spans, start,
         lambda a, x: F.struct(F.greatest(a["last"], x["last"]).alias("last"), (a["n"] + F.greatest(F.lit(0), x["last"] - F.greatest(a["last"], x["first"] - 1))).alias("n")),
         lambda a: a["n"])
-    return found.select(F.col("key").alias(key), "n_words", hit.alias("n_hit"), F.array_sort(F.array_distinct("matches.item")).alias("items"), F.array_sort(F.array_distinct("near")).alias("near"))
+    return found.select(F.col("key").alias(key), "n_words", hit.alias("n_hit"), F.array_sort(F.array_compact(F.array_distinct("matches.item"))).alias("items"), F.array_sort(F.array_compact(F.array_distinct("near"))).alias("near"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ TIGHT = 8
 _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 _MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 _TITLE = re.compile(rf"\b({'|'.join([*_FEMALE, *_MALE, 'Dr', 'Prof'])})\b\.? +(?=[^\W\d_a-zà-ÿ])")
-_NAMES = re.compile(r"([^\W\d_][^\W\d_]+(?:[-'][^\W\d_]+)*)(?: ([^\W\d_][^\W\d_]+(?:[-'][^\W\d_]+)*))?")
+_NAME = r"(?:[^\W\d_]')?[^\W\d_]{2,}(?:[-'](?!s\b)[^\W\d_]+)*"
+_NAMES = re.compile(rf"({_NAME})(?: ({_NAME}))?")
+_WORD, _PART = re.compile(_NAME), re.compile(r"[^\W\d_]{2,}")
 #: Kind, characters of which the pattern needs one, if any, and the pattern; its first group is the entity.
 _PATTERNS = (
     ("email", "@", re.compile(r"(?<![\w.+-])([\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
@@ -44,6 +46,20 @@ _PATTERNS = (
 _SCRIPTS = (("abcdefghijklmnopqrstuvwxyz", "bdfgklmnprstvz", "aeiou"), ("абвгдежзийклмнопрстуфхцчшщъыьэюя", "бвгдклмнпрстз", "аеиоу"), ("αβγδεζηθικλμνξοπρστυφχψω", "βγδκλμνπρστ", "αειου"))
 
 
+def _later_mentions(text: str, found: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int, str, str]]:
+    """Mentions without a title of people who are `found` with one, capitalised as names are."""
+    known = {name.casefold(): kind for _, _, kind, name in found if kind == "family" or kind.startswith("given")}
+    taken, at = sorted(found), 0
+    for word in _WORD.finditer(text) if known else ():
+        # A double name counts as a whole, or else by its parts.
+        for name in [word] if word[0].casefold() in known else _PART.finditer(text, *word.span()):
+            while at < len(taken) and taken[at][1] <= name.start():
+                at += 1
+            free = at == len(taken) or taken[at][0] >= name.end()
+            if free and name[0].casefold() in known and not name[0][0].islower():
+                yield *name.span(), known[name[0].casefold()], name[0]
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and value of all personal data in the text, in order and apart from each other."""
     found: list[tuple[int, int, str, str]] = []
@@ -64,7 +80,7 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
             if second:
                 add(*names.span(1), f"given {gender}")
             add(*names.span(2 if second else 1), "family")
-    return sorted(found)
+    return sorted([*found, *_later_mentions(text, found)])
 
 
 def _luhn(digits: list[int]) -> int:
@@ -135,7 +151,8 @@ def replace_entities(documents: DataFrame, secret: bytes, key: str = "doc_id", t
     """Per row: the key, its text with surrogates, and n_entities (replaced in it).
 
     E-mail, network and phone numbers, card and identity numbers, passwords and
-    keys, and names after a title are replaced. Values that differ only in case
+    keys, and names after a title are replaced, the names also where they stand in
+    the same text without a title. Values that differ only in case
     are the same. Null texts stay null. Rows that share a key each keep their own
     text. Phone numbers need a country code, or the grouping of a national form.
     Other columns are ignored.

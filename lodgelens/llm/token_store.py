@@ -236,17 +236,25 @@ def read_tokens(shards: DataFrame, folder: str, keys: list[int] | None = None) -
     """Documents of the shards, or those with the given keys: key, start (ids before it in all shards), ids.
 
     `ids` is binary: little-endian unsigned 32-bit integers. Each row is found by its key in the
-    shard's index. Keys that no shard holds give no row.
+    shard's index. Keys that no shard holds give no row. Only shards whose range of keys
+    holds one of those asked for are opened.
     """
+    wanted = None if keys is None else np.unique(np.array(keys, np.int64))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = pyarrow.fs.FileSystem.from_uri(folder)
         for shard in (x for batch in batches for x in batch.to_pylist()):
+            if wanted is not None:
+                asked = wanted[(wanted >= (-(1 << 63) if shard["first"] is None else shard["first"])) & (shard["last"] is not None and wanted <= shard["last"])]
+                if not len(asked):
+                    continue
             with store.open_input_stream(f"{root}/{shard['name']}.index") as file:
                 index = ShardIndex(file.read())
-            asked = np.unique(index.keys[index.keyed] if keys is None else np.array(keys, np.int64))
+            if wanted is None:
+                asked = np.unique(index.keys[index.keyed])
             first, copies = index.find(asked)
             rows, named = ragged(first, copies), np.repeat(asked, copies)
-            without = np.flatnonzero(~index.keyed) if keys is None else np.zeros(0, np.int64)
+            without = np.flatnonzero(~index.keyed) if wanted is None else np.zeros(0, np.int64)
             with store.open_input_file(f"{root}/{shard['name']}.ids") as file:
                 for key, row in [*((None, x) for x in without.tolist()), *zip(named.tolist(), rows.tolist(), strict=True)]:
                     a, b = index.bounds[row : row + 2].tolist()
@@ -265,7 +273,7 @@ def read_tokens(shards: DataFrame, folder: str, keys: list[int] | None = None) -
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*block, strict=True), kinds, strict=True)], names=["key", "start", "ids"])
 
     kinds = [pa.int64(), pa.int64(), pa.binary()]
-    return shards.select("name", "start").repartition("name").mapInArrow(batched, "key bigint, start bigint, ids binary")
+    return shards.select("name", "start", "first", "last").repartition("name").mapInArrow(batched, "key bigint, start bigint, ids binary")
 
 
 def token_ids(documents: DataFrame, tokenizer: str, folder: str | None = None, end: int = 1) -> DataFrame:

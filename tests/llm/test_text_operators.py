@@ -279,3 +279,36 @@ def test_mix_keeps_rows_without_an_id_or_with_the_same(spark):
         taken[x.source] += len(words_of(x.text))
         ids[x.doc_id] += 1
     assert all(taken[x] == pytest.approx(target[x], rel=0.01) for x in target) and ids[None] > 200 and ids[1] > 200
+
+
+def test_all_mentions_of_a_name_get_one_surrogate(spark):
+    # People are made up for the test.
+    text = "Mrs. Berg called. Berg left, and BERG-LOHR too; Berg's iceberg stayed. Mr. Tom O'Hara, or Tom, saw a tom. O'Hara ran."
+    found = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"secret").first()
+    form = r"Mrs\. (\w+) called\. \1 left, and (\w+)-LOHR too; \1's iceberg stayed\. Mr\. (\w+) (\w'\w+), or \3, saw a tom\. \4 ran\."
+    names = re.fullmatch(form, found.text)
+    assert names and names[2] == names[1].upper() and not {"Berg", "Tom", "O'Hara"} & set(names.groups()) and found.n_entities == 8
+
+
+def test_phrases_of_one_repeated_word(spark):
+    item, other = "again " * 1000, prose(5, 12)
+    texts = [(1, "again " * 300_000), (2, "again " * 9 + "end"), (3, f"so {other} it is"), (4, None)]
+    items = spark.createDataFrame([("a", item), ("b", item), (None, other), ("c", None)], "item_id string, text string")
+    found = by_id(phrases.overlaps(spark.createDataFrame(texts, "doc_id long, text string"), items))
+    assert [(found[i].n_hit, found[i]["items"]) for i in (1, 2, 3, 4)] == [(300_000, ["a", "b"]), (0, []), (12, []), (0, [])]
+
+
+def test_lookup_opens_only_shards_in_range(spark, scratch):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    made = spark.createDataFrame([(None, "none"), *((i, f"text {i}") for i in range(0, 400, 2))], "doc_id long, text string").repartition(4)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # few rows, yet several shards
+    try:
+        shards = token_store.write_tokens(made, scratch, tokenizer, 1)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    everything = {r.key: r.ids for r in token_store.read_tokens(shards, scratch).collect()}
+    low, high = shards.where("last < 100").collect(), shards.where("first > 100").collect()
+    for shard in [*low, *high]:
+        os.truncate(f"{scratch}/{shard.name}.index", 0)
+    found = token_store.read_tokens(shards, scratch, [100, 101]).collect()
+    assert len(everything) == 201 and len(low) + len(high) > 0 and [(r.key, r.ids) for r in found] == [(100, everything[100])]
