@@ -74,7 +74,9 @@ def nearest_of_kind(points: DataFrame, others: DataFrame, k: int, kind: str) ->
     homes = _at_levels(spots.select(kind, "cell", "least").distinct()).where("level >= least")
     levels = homes.join(full, place, "left_semi").groupBy(kind, "cell", "least").agg(F.min("level").alias("level"))
     searching = spots.join(levels, [kind, "cell", "least"], "left").withColumn("level", F.coalesce("level", F.lit(LEVELS)))
-    searching = searching.select(kind, *_POSITION, "level", F.explode(_searched(F.col("level"))).alias("at"))
+    # Each position has hundreds of distances to compute, so that small rows still need many tasks.
+    spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    searching = searching.repartition(spread, kind, *_POSITION).select(kind, *_POSITION, "level", F.explode(_searched(F.col("level"))).alias("at"))
     searching = searching.select(kind, "level", F.col("at.cy").alias("_cy"), F.col("at.cx").alias("_cx"), *(F.col(x).alias(f"own_{x}") for x in _POSITION))
 
     pairs = searching.join(_at_levels(first), place)
