@@ -6,6 +6,8 @@ takes a batch of scrape rows, finds the listings that it renews, takes their old
 words off the sums and puts the new ones on. Other listings are not read again.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +23,24 @@ LISTING_WORDS = f"id string, last_scraped timestamp, scrape_id bigint, words {WO
 TERM_SUMS = "term string, doc_freq bigint, term_count bigint"
 
 
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value computed once per row, however often ``then`` uses it."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def with_words(listings: DataFrame) -> DataFrame:
-    """(id, last_scraped, scrape_id, words): each listing's distinct tokens with their number."""
-    version = ["id", "last_scraped", "scrape_id"]
-    rows = listings.select(*version, F.explode_outer(tokens("description")).alias("term"))
-    counted = rows.groupBy(*version, "term").agg(F.count("term").alias("n"))
-    words = F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "n")))
-    return counted.groupBy(*version).agg(words.cast(WORDS).alias("words"))
+    """The rows with ``words``, each listing's distinct tokens with their number, in place of the description.
+
+    Equal tokens are neighbours once sorted, so that each row is counted by itself and no token is shuffled.
+    """
+    ordered = F.sort_array(tokens("description"))
+
+    def counted(words: Column) -> Column:
+        starts = F.filter(F.transform(words, lambda x, i: F.when((i == 0) | (x != F.get(words, i - 1)), i)), lambda i: i.isNotNull())
+        ends = lambda at: F.transform(at, lambda i, k: F.struct(F.get(words, i).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(words)) - i).cast("bigint").alias("n")))
+        return _once(starts, ends)
+
+    return listings.withColumn("words", _once(ordered, counted).cast(WORDS)).drop("description")
 
 
 def renewed(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -36,8 +49,7 @@ def renewed(batch: DataFrame, stored: DataFrame) -> DataFrame:
     old = stored.select("id", F.struct("last_scraped", "scrape_id").alias("_version"), F.col("words").alias("old_words"))
     joined = newest.join(old, "id", "left")
     later = F.col("_version").isNull() | (F.struct("last_scraped", "scrape_id") > F.col("_version"))
-    changed = joined.where(later)
-    return with_words(changed).join(changed.select("id", "old_words"), "id")
+    return with_words(joined.where(later)).select("id", "last_scraped", "scrape_id", "words", "old_words")
 
 
 def _sums(words: Column, sign: int) -> list[Column]:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lodgelens.plans.term_statistics import INCREMENTAL_DOCUMENT_FREQUENCY_SQL, incremental_document_frequency, merge_term_statistics
+from lodgelens.plans.term_statistics import INCREMENTAL_DOCUMENT_FREQUENCY_SQL, incremental_document_frequency, merge_term_statistics, with_words
 from oracle import assert_same, data_dir
 
 
@@ -36,3 +36,12 @@ def test_words_of_an_older_row_are_taken_off(spark, scratch):
     assert [x.id for x in changed.collect()] == ["1"]
     none = merge_term_statistics(spark, spark.createDataFrame([], schema), f"{scratch}/c", f"{scratch}/b")
     assert sorted(map(tuple, none.collect())) == sorted(map(tuple, found.collect()))
+
+
+def test_words_are_counted_without_moving_tokens(spark):
+    # Invented descriptions.
+    rows = [("1", "loft, sunny loft (loft)"), ("2", None), ("3", " . "), ("4", "one")]
+    counted = with_words(spark.createDataFrame(rows, "id string, description string"))
+    found = {x.id: [tuple(w) for w in x.words] for x in counted.collect()}
+    assert found == {"1": [("loft", 3), ("sunny", 1)], "2": [], "3": [], "4": [("one", 1)]}
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
