@@ -10,7 +10,7 @@ from lodgelens.functions.text import tokens
 from lodgelens.operators import proximity
 from lodgelens.operators.current import current_listings
 from lodgelens.operators.graph import connected_components
-from lodgelens.operators.similarity import similar_pairs
+from lodgelens.operators.similarity import close_sets, similar_pairs
 from lodgelens.plans import pairs
 from oracle import assert_same, data_dir
 
@@ -249,3 +249,21 @@ def test_hosts_are_linked_by_reused_descriptions(spark, scratch):
     listings = spark.createDataFrame([(*x, "2017-01-01", 1) for x in rows], "id string, host_id long, room_type string, description string, last_scraped string, scrape_id long")
     listings.withColumn("last_scraped", F.col("last_scraped").cast("timestamp")).write.parquet(f"{scratch}/listings.parquet")
     assert sorted(map(tuple, pairs.host_networks(spark, scratch).collect())) == [(1, 3, 4, 2, 0.5), (5, 2, 2, 0, 0.25)]
+
+
+def test_sets_of_common_words_hardly_meet(spark):
+    """Made-up sets of 4 to 700 out of 900 words, so that every word is common, and copies of some with a few words changed."""
+    import random
+
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(900)]
+    sets = [pick.sample(words, pick.choice([4, 5, 20, 40, 90, 400, 700])) for _ in range(500)]
+    sets += [[*x[len(x) // pick.randrange(5, 30):], *(f"new{i}" for i in range(pick.randrange(3)))] for x in sets[:150]]
+    wanted = {
+        (a, b) for (a, x), (b, y) in itertools.combinations(enumerate({*x} for x in sets), 2) if 100 * len(x & y) >= 80 * len(x | y)
+    }
+    df = spark.createDataFrame(list(enumerate(sets)), "no long, words array<string>")
+    found = {(min(x), max(x)) for x in map(tuple, close_sets(df, 0.8).collect())}
+    assert wanted <= found and len(found) < 2 * len(wanted)
+    pairs_found = {(r.id_a, r.id_b) for r in similar_pairs(df.withColumnRenamed("no", "id"), 0.8).collect()}
+    assert pairs_found == wanted and len(wanted) > 80
