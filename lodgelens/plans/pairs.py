@@ -12,7 +12,8 @@ from lodgelens.operators.graph import connected_components
 from lodgelens.operators.similarity import similar_pairs, similar_sets
 from lodgelens.plans.keywords import TOKENS_SQL
 from lodgelens.plans.sql_text import CURRENT_LISTINGS_SQL, haversine_sql
-from lodgelens.session import checkpoint_root
+from lodgelens.session import checkpoint_root, work_dir
+from lodgelens.sources.sinks import stored
 from lodgelens.sources.tables import read_listings
 
 
@@ -80,12 +81,13 @@ def host_networks(spark: SparkSession, data_dir: str, threshold: float = 0.8, le
     the smallest of them, and only different word sets are compared, so that a
     text that thousands of hosts share makes thousands of links, not millions.
     """
-    checkpoint_root(spark)
-    current = current_listings(read_listings(spark, data_dir), "id", "host_id", "room_type", "description").checkpoint()
-    sets = current.select("host_id", F.array_sort(F.array_distinct(tokens("description"))).alias("words")).where(F.size("words") >= least_words)
+    folder = work_dir(spark, "host-networks")
+    current = stored(current_listings(read_listings(spark, data_dir), "host_id", "room_type", "description"), f"{folder}/current")
+    sets = current.select("host_id", F.array_sort(F.array_distinct(tokens("description"))).alias("words"))
+    sets = stored(sets, f"{folder}/sets").where(F.size("words") >= least_words)
     # Hosts of a text meet by its hash: one of 128 bits, too long for two texts to share by chance.
     sets = sets.select("host_id", F.md5(F.array_join("words", " ")).alias("text"), "words")
-    texts = sets.groupBy("text").agg(F.min("host_id").alias("host"), F.first("words").alias("words")).checkpoint()
+    texts = stored(sets.groupBy("text").agg(F.min("host_id").alias("host"), F.first("words").alias("words")), f"{folder}/texts")
     same = sets.select("host_id", "text").distinct().join(texts.select("text", "host"), "text").select(F.col("host_id").alias("src"), F.col("host").alias("dst"))
     alike = similar_sets(texts.select(F.struct("host", "text").alias("id"), "words"), threshold)
     links = same.union(alike.select("id_a.host", "id_b.host")).where("src <> dst")
