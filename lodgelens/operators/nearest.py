@@ -11,8 +11,12 @@ places as in empty ones.
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lodgelens.functions.geo import EARTH_RADIUS_KM, haversine_km
 from lodgelens.operators.proximity import home_cell, on_sphere, reach_cells
@@ -25,6 +29,11 @@ _FINEST = 360.0 / 2**LEVELS
 #: Beyond this latitude, where cells become narrow slivers, the search begins at the level with 32 cells around.
 _NARROW_FROM, _NARROW_LEVEL = 87.0, LEVELS - 5
 
+#: Positions share a search if their cells are within one that is so many levels larger.
+SHARED = 2
+#: Distances that a task holds in memory.
+PAIRS_AT_ONCE = 1 << 20
+
 _POSITION = ["latitude", "longitude"]
 
 
@@ -74,15 +83,48 @@ def nearest_of_kind(points: DataFrame, others: DataFrame, k: int, kind: str) ->
     homes = _at_levels(spots.select(kind, "cell", "least").distinct()).where("level >= least")
     levels = homes.join(full, place, "left_semi").groupBy(kind, "cell", "least").agg(F.min("level").alias("level"))
     searching = spots.join(levels, [kind, "cell", "least"], "left").withColumn("level", F.coalesce("level", F.lit(LEVELS)))
-    # Each position has hundreds of distances to compute, so that small rows still need many tasks.
+    home = [kind, "level", "home_cy", "home_cx"]
+    searching = searching.select(kind, "level", *(x.alias(f"home{y}") for x, y in zip(_above(F.col("level") + SHARED), ("_cy", "_cx"))), *_POSITION)
+    # Each position reaches dozens of cells, so that small rows still need many tasks.
     spread = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    searching = searching.repartition(spread, kind, *_POSITION).select(kind, *_POSITION, "level", F.explode(_searched(F.col("level"))).alias("at"))
-    searching = searching.select(kind, "level", F.col("at.cy").alias("_cy"), F.col("at.cx").alias("_cx"), *(F.col(x).alias(f"own_{x}") for x in _POSITION))
-
-    pairs = searching.join(_at_levels(first), place)
-    distance = haversine_km("own_latitude", "own_longitude", "latitude", "longitude")
-    pairs = pairs.select(kind, "own_latitude", "own_longitude", distance.alias("distance_km"), "id", *further)
-    spot = [kind, "own_latitude", "own_longitude"]
-    near = top_k_per_group(pairs, spot, [F.col("distance_km"), F.col("id")], k).groupBy(spot)
-    near = near.agg(F.array_sort(F.collect_list(F.struct("distance_km", "id", *further))).alias("near"))
-    return near.withColumnsRenamed({f"own_{x}": x for x in _POSITION})
+    searching = searching.repartition(spread, kind, *_POSITION).checkpoint()
+    # Positions close together search nearly the same cells, whose points therefore travel once for all of them.
+    searched = searching.select(*home, F.explode(_searched(F.col("level"))).alias("at")).distinct()
+    searched = searched.select(*home, F.col("at.cy").alias("_cy"), F.col("at.cx").alias("_cx"))
+    around = searched.join(_at_levels(first), place).select(*(F.col(x).alias(f"of_{x}") for x in home), "id", *_POSITION, *further)
+
+    point = T.StructType([first.schema[x] for x in ("id", *_POSITION, *further)])
+    schema = T.StructType([*(searching.schema[x] for x in (kind, *_POSITION)), T.StructField("near", T.ArrayType(point))])
+    near = searching.groupBy(home).cogroup(around.groupBy([f"of_{x}" for x in home])).applyInArrow(_nearest(k, kind, point.names), schema)
+    distance = F.transform("near", lambda x: F.struct(
+        haversine_km(F.col("latitude"), F.col("longitude"), x["latitude"], x["longitude"]).alias("distance_km"), x["id"].alias("id"), *(x[y].alias(y) for y in further)))
+    return near.withColumn("near", F.slice(F.array_sort(distance), 1, k))
+
+
+def _nearest(k: int, kind: str, names: list[str]):
+    """A function that lists, for each position of a cell, the ``k`` nearest points around and those as far as the last of them."""
+
+    def radians(table: pa.Table) -> list[np.ndarray]:
+        return [np.radians(table.column(x).to_numpy()) for x in _POSITION]
+
+    def run(spots: pa.Table, around: pa.Table) -> pa.Table:
+        points = around.select(names).combine_chunks()
+        lat, lon = radians(points)
+        rows, sizes = [np.empty(0, "int64")], [np.zeros(1, "int64")]
+        step = max(1, PAIRS_AT_ONCE // max(1, len(lat)))
+        own_lat, own_lon = radians(spots)
+        for at in range(0, len(own_lat), step):
+            y, x = own_lat[at:at + step, None], own_lon[at:at + step, None]
+            # Grows with the distance, which is computed for the few points that stay.
+            far = np.sin((lat - y) / 2) ** 2 + np.cos(y) * np.cos(lat) * np.sin((lon - x) / 2) ** 2
+            last = np.partition(far, k - 1, axis=1)[:, k - 1:k] if len(lat) > k else np.full((len(y), 1), np.inf)
+            near = far <= last * (1 + 1e-9) + 1e-18
+            rows.append(np.nonzero(near)[1])
+            sizes.append(near.sum(axis=1))
+        chosen = points.take(pa.array(np.concatenate(rows))).to_struct_array()
+        chosen = pa.concat_arrays(chosen.chunks) if chosen.num_chunks else pa.array([], chosen.type)
+        near = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype("int32")), chosen)
+        found = spots.select([kind, *_POSITION]).append_column("near", near)
+        return found.filter(pc.greater(pc.list_value_length(near), 0))
+
+    return run

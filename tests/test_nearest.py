@@ -24,3 +24,13 @@ def test_nearest_match_all_pairs(spark):
         wanted.setdefault((r.kind, r.latitude, r.longitude), []).append((r.km, r.id, r.price))
     assert found == {k: [x[1:] for x in sorted(v)[:7]] for k, v in wanted.items()}
     assert found["tent", 1.0, 1.0] == [("last", 0)]
+
+
+def test_compared_pairs_are_never_sorted_or_shuffled(spark):
+    """Invented positions on one street: hundreds of pairs per position are compared where they meet, not ranked as rows."""
+    rows = [(f"{i:03}", "flat", 40.7, -73.9 + i / 10000) for i in range(200)]
+    points = spark.createDataFrame(rows, "id string, kind string, latitude double, longitude double")
+    found = nearest_of_kind(points, points, 3, "kind")
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    near = {round((r.longitude + 73.9) * 10000): {x.id for x in r.near} for r in found.collect()}
+    assert near == {i: {f"{min(max(i, 1), 198) + x:03}" for x in (-1, 0, 1)} for i in range(200)}
