@@ -143,3 +143,42 @@ def test_common_amenities_by_bits(spark):
     found = common_by_bits("a.amenity_bits", "a.other_amenities", "b.amenity_bits", "b.amenity_list", 70)
     assert pairs.where(found != common_count(F.col("a.amenity_list"), F.col("b.amenity_list"))).count() == 0
     assert pairs.where(found > 0).count() > 100
+
+
+def test_crowded_place_keeps_only_the_best(spark, monkeypatch):
+    """Made-up listings in one crowd: more than a task takes at once, some free twice, some at the very radius."""
+    from pyspark.sql import DataFrame
+
+    from lodgelens.functions.geo import haversine_km
+    from lodgelens.functions.text import common_count
+
+    pick = random.Random(2)
+    kinds = ["TV", "Pool", "Bath", *(f"own{i}" for i in range(400))]
+    rows = [(str(i), f"n{i % 7}", "Home", float(pick.randrange(50, 90)), [pick.choice(kinds[:3 + i]) for _ in range(pick.randrange(9))],
+             40 + pick.randrange(30) / 1000, 5.0) for i in range(400)]
+    listings = spark.createDataFrame(rows, "id string, name string, room_type string, price double, amenity_list array<string>, latitude double, longitude double")
+    free = spark.createDataFrame([(str(i),) for i in range(0, 400, 2)] + [("8",), ("10",)], "listing_id string")
+    radius = spark.range(1).select(haversine_km(F.lit(40.0), F.lit(5.0), F.lit(40.01), F.lit(5.0))).first()[0]
+    a = listings.select(F.struct("*").alias("a"))
+    pairs = a.join(listings.join(free, F.col("id") == F.col("listing_id")), F.col("price") <= F.col("a.price") * 1.1)
+    pairs = pairs.select(
+        F.col("a.id").alias("anchor_id"), "id", "name", "price", common_count("amenity_list", "a.amenity_list").alias("common_count"),
+        haversine_km("a.latitude", "a.longitude", "latitude", "longitude").alias("distance_km"))
+    columns = ["anchor_id", "rank", "id", "common_count", "distance_km"]
+    expected = alt.top_k_per_group(pairs.where(F.col("distance_km") <= radius), ["anchor_id"], alt.ranking(), 3).select(columns).collect()
+
+    ranked = []
+
+    def keep(df: DataFrame, *args) -> DataFrame:
+        ranked.append(df.count())
+        return top_k_per_group(df, *args)
+
+    top_k_per_group = alt.top_k_per_group
+    monkeypatch.setattr(alt, "top_k_per_group", keep)
+    for anchors, cands, most in ((1 << 14, 1 << 18, 4), (50, 70, 12)):
+        monkeypatch.setattr(alt, "ANCHORS_AT_ONCE", anchors)
+        monkeypatch.setattr(alt, "CANDIDATES_AT_ONCE", cands)
+        found = alt.best_for_all(alt.with_amenity_bits(listings), free, 1.1, radius, 3).select(columns)
+        assert sorted(found.collect()) == sorted(expected)
+        # Of 400 listings with up to 202 candidates each, hardly more than the best are ranked.
+        assert ranked.pop() <= 400 * most
