@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators import keywords as terms
+from lodgelens.operators import similarity
 from lodgelens.operators.similarity import nearest_texts
 from lodgelens.plans.keywords import SIMILAR_LISTINGS_SQL, similar_listings
 from oracle import assert_same, data_dir
@@ -33,6 +34,32 @@ def test_worked_case_with_equal_texts(spark):
     assert nearest_texts(spark.createDataFrame([], "id string, tokens array<string>"), 3, 0.1).count() == 0
 
 
+@pytest.mark.parametrize("texts_at_once,products_at_once", [(1 << 14, 1 << 21), (70, 500)])
+def test_texts_that_are_all_alike_store_few_pairs(spark, monkeypatch, texts_at_once, products_at_once):
+    # Invented descriptions: all 300 differ, and any two share a word.
+    docs = {f"t{i:03}": [f"a{i % 20}", f"b{i // 20}", "sea"] for i in range(300)}
+    df = Counter(t for tokens in docs.values() for t in tokens)
+    units = {x: {t: 1 / df[t] / math.hypot(*(1 / df[y] for y in tokens)) for t in tokens} for x, tokens in docs.items()}
+    expected = set()
+    for x, own in units.items():
+        others = sorted((-round(sum(w * own.get(t, 0) for t, w in other.items()), 12), y) for y, other in units.items() if y != x)
+        expected |= {(x, rank, y, -round(value, 9)) for rank, (value, y) in enumerate(others[:3], 1)}
+
+    ranked, top_k_per_group = [], similarity.top_k_per_group
+
+    def keep(rows, *args):
+        ranked.append(rows.count())
+        return top_k_per_group(rows, *args)
+
+    monkeypatch.setattr(similarity, "top_k_per_group", keep)
+    monkeypatch.setattr(similarity, "TEXTS_AT_ONCE", texts_at_once, raising=False)
+    monkeypatch.setattr(similarity, "PRODUCTS_AT_ONCE", products_at_once, raising=False)
+    found = nearest_texts(spark.createDataFrame(list(docs.items()), "id string, tokens array<string>"), 3, 0.001).collect()
+    assert {(x.id, x.rank, x.similar_id, round(x.similarity, 9)) for x in found} == expected
+    # There are 89,700 pairs.
+    assert max(ranked) <= 300 * (1 + 3 * -(-300 // texts_at_once))
+
+
 @pytest.mark.parametrize("common", [1, 3, 1000])
 def test_statistics_reach_common_and_rare_terms(spark, monkeypatch, common):
     monkeypatch.setattr(terms, "COMMON", common)
